@@ -37,3 +37,13 @@ def sum_money(col: str | Column) -> Column:
 def inflate(amount: str | Column, factor: str | Column) -> Column:
     """amount x factor on exact decimals, rounded to cents, as a decimal."""
     return F.round(money(amount) * _c(factor).cast(FACTOR), 2).cast(MONEY)
+
+
+def round_cents(col: str | Column, scale: int = 2) -> Column:
+    """Round a computed double to ``scale`` decimals, halves away from zero.
+
+    The double is first snapped to 10 decimals, which removes binary noise such
+    as 5743.45 x 0.3 = 1723.0349999999999, so that halves round as they would in
+    exact decimal arithmetic (1723.035 -> 1723.04).
+    """
+    return F.round(_c(col).cast(T.DecimalType(38, 10)), scale).cast("double")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuarium.functions.dates import add_months_clamped, month_start
-from actuarium.functions.money import money
+from actuarium.functions.money import money, round_cents
 from actuarium.operators.enrich import distinct_claims, distinct_payments
 from actuarium.operators.exposure import WEATHER, with_loadings
 
@@ -44,7 +44,7 @@ def installment_schedule(claims: DataFrame, estimates: DataFrame, pattern: DataF
     amount = (F.col("expected_loss") * F.col(f"acc_{WEATHER}") * F.col("share")
               * F.col(f"pay_{WEATHER}"))
     return sched.select("claim_id", F.col("month_offset").cast("int"), "payment_date",
-                        F.round(amount, 2).alias("amount"))
+                        round_cents(amount).alias("amount"))
 
 
 def paid_as_of(claims: DataFrame, payments: DataFrame, cutoff: str = DEFAULT_CUTOFF,
@@ -102,8 +102,8 @@ def learning_curve_reserve(claims: DataFrame, payments: DataFrame, estimates: Da
     case = F.greatest(F.lit(0.0), estimate - F.col("paid_to_date"))
     return (paid_as_of(claims, payments, cutoff, max_months).join(e, "claim_id")
             .select("claim_id", "month_index", "valuation_date",
-                    F.round(case, 2).alias("case_reserve_amount"),
-                    F.round(F.lit(expense_ratio) * case, 2).alias("expense_reserve_amount")))
+                    round_cents(case).alias("case_reserve_amount"),
+                    round_cents(F.lit(expense_ratio) * case).alias("expense_reserve_amount")))
 
 
 def scheduled_vs_actual_paid(claims: DataFrame, payments: DataFrame, estimates: DataFrame,

@@ -1,0 +1,4 @@
+WITH claims AS (SELECT DISTINCT * FROM raw_claims),
+cb AS (SELECT claim_id, CAST(year(accident_date) AS INTEGER) AS accident_year, CAST(date_trunc('month', accident_date) AS DATE) AS accident_month FROM claims WHERE accident_date IS NOT NULL),
+spine AS (SELECT cb.claim_id, cb.accident_year, cb.accident_month, cal.date_month AS valuation_month FROM cb JOIN raw_calendar cal ON cal.date_month >= cb.accident_month)
+SELECT * FROM spine

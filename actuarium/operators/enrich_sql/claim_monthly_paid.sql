@@ -1,0 +1,8 @@
+WITH claims AS (SELECT DISTINCT * FROM raw_claims),
+payments AS (SELECT DISTINCT * FROM raw_payments),
+cb AS (SELECT claim_id, CAST(year(accident_date) AS INTEGER) AS accident_year, CAST(date_trunc('month', accident_date) AS DATE) AS accident_month FROM claims WHERE accident_date IS NOT NULL),
+pe AS (SELECT p.claim_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS payment_month, ROUND(CAST(p.payment_amount AS DECIMAL(18,2)) * CAST(c.inflation_factor AS DECIMAL(18,6)), 2) AS inflated FROM payments p LEFT JOIN raw_calendar c ON c.date_month = CAST(date_trunc('month', p.payment_date) AS DATE)),
+spine AS (SELECT cb.claim_id, cb.accident_year, cb.accident_month, cal.date_month AS valuation_month FROM cb JOIN raw_calendar cal ON cal.date_month >= cb.accident_month),
+mp AS (SELECT s.claim_id, s.accident_year, s.accident_month, s.valuation_month, COALESCE(SUM(pe.inflated), 0) AS paid_in_month FROM spine s LEFT JOIN pe ON s.claim_id = pe.claim_id AND s.valuation_month = pe.payment_month GROUP BY s.claim_id, s.accident_year, s.accident_month, s.valuation_month),
+dev AS (SELECT claim_id, accident_year, accident_month, valuation_month, CAST(year(valuation_month) AS INTEGER) AS valuation_year, CAST(12 * (year(valuation_month) - year(accident_month)) + month(valuation_month) - month(accident_month) AS INTEGER) AS development_month, paid_in_month, SUM(paid_in_month) OVER (PARTITION BY claim_id ORDER BY valuation_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS paid_to_date FROM mp)
+SELECT claim_id, accident_year, accident_month, valuation_month, CAST(paid_in_month AS DOUBLE) AS paid_in_month, CAST(paid_to_date AS DOUBLE) AS paid_to_date FROM dev
