@@ -367,3 +367,117 @@ def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims reported before their accident."""
     return quality.check_date_order(_t(spark, data_dir).claims, "accident_date", "reported_date")
+
+
+# Frequency model
+
+
+def claim_frequency_glm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson frequency GLM on policy-months, scored per policy with experience."""
+    from actuarium.operators.frequency_model import claim_frequency_glm as fit_and_score
+
+    t = _t(spark, data_dir)
+    return fit_and_score(t.exposure, t.policy, t.claims, t.calendar)
+
+
+# Loading, checks, refresh and export; outputs go to the session's shared folder
+
+
+def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the seven raw sources with declared schemas and publish each as a view."""
+    from actuarium.sources.raw import load_raw_sources as load
+
+    return load(spark, data_dir)
+
+
+def source_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source checks, stored as a report; marts are published only if all pass."""
+    from actuarium.plans import refresh
+    from actuarium.session import job_dir
+
+    return refresh.source_quality_gate(spark, data_dir, job_dir(spark, data_dir, "marts"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All declared checks over every layer, with layer, severity and status."""
+    from actuarium.plans.checks import quality_report as report
+
+    return report(_t(spark, data_dir))
+
+
+def reserving_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and replace the six stored marts; rows written per mart."""
+    from actuarium.plans import refresh
+    from actuarium.session import job_dir
+
+    return refresh.reserving_full_refresh(spark, data_dir, job_dir(spark, data_dir, "marts"))
+
+
+def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the six marts as headed CSV folders; rows written per mart."""
+    from actuarium.plans import refresh
+    from actuarium.session import job_dir
+
+    return refresh.export_marts_csv(spark, data_dir, job_dir(spark, data_dir, "csv_export"))
+
+
+def incremental_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the incoming payment batch into the stored payments; the merged table."""
+    from actuarium.plans import refresh
+    from actuarium.session import job_dir
+
+    t = _t(spark, data_dir)
+    path = refresh.incremental_payments_load(
+        spark, t.payments, t.payments_incoming, job_dir(spark, data_dir, "payments_load"))
+    return spark.read.parquet(path)
+
+
+def monthly_close_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the month's payments, then rebuild the incurred triangle from them."""
+    from actuarium.plans import refresh
+    from actuarium.session import job_dir
+
+    return refresh.monthly_close_refresh(spark, data_dir, job_dir(spark, data_dir, "monthly_close"))
+
+
+# Streaming
+
+
+def transactions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lifecycle log into a staged table, once per transaction."""
+    from actuarium.schemas import RAW_TRANSACTIONS
+    from actuarium.session import job_dir
+    from actuarium.streaming import file_stream, ingest_transactions
+
+    root = job_dir(spark, data_dir, "transactions_stream")
+    events = file_stream(spark, data_dir, RAW_TRANSACTIONS, "raw_transactions.parquet")
+    ingest_transactions(events, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def claim_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lifecycle status per claim, maintained from the log as a stream."""
+    from actuarium.schemas import RAW_TRANSACTIONS
+    from actuarium.session import job_dir
+    from actuarium.streaming import claim_status_updates, current_state, file_stream, write_changes
+
+    root = job_dir(spark, data_dir, "claim_status_stream")
+    events = file_stream(spark, data_dir, RAW_TRANSACTIONS, "raw_transactions.parquet")
+    write_changes(claim_status_updates(events), f"{root}/changes",
+                  f"{root}/checkpoint").awaitTermination()
+    return current_state(spark, f"{root}/changes", ["claim_id"],
+                         ["claim_id", "status", "status_time", "n_events"])
+
+
+def paid_to_date_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running paid to date per claim, maintained from payments as a stream."""
+    from actuarium.schemas import RAW_PAYMENTS
+    from actuarium.session import job_dir
+    from actuarium.streaming import current_state, file_stream, paid_to_date_updates, write_changes
+
+    root = job_dir(spark, data_dir, "paid_to_date_stream")
+    payments = file_stream(spark, data_dir, RAW_PAYMENTS, "raw_payments.parquet")
+    write_changes(paid_to_date_updates(payments), f"{root}/changes",
+                  f"{root}/checkpoint").awaitTermination()
+    return current_state(spark, f"{root}/changes", ["claim_id"],
+                         ["claim_id", "paid_to_date", "n_payments", "last_payment_date"])

@@ -1,0 +1,15 @@
+WITH m AS (SELECT MAX(payment_date) AS m FROM raw_payments),
+taken AS (SELECT DISTINCT i.* FROM raw_payments_incoming i, m WHERE i.payment_date > COALESCE(m.m, DATE '0001-01-01')),
+merged AS (SELECT p.* FROM raw_payments p WHERE p.payment_id NOT IN (SELECT payment_id FROM taken) UNION ALL SELECT * FROM taken),
+claims AS (SELECT DISTINCT * FROM raw_claims),
+payments AS (SELECT DISTINCT * FROM merged),
+reserves AS (SELECT DISTINCT * FROM raw_reserve_snapshot),
+cb AS (SELECT claim_id, CAST(year(accident_date) AS INTEGER) AS accident_year, CAST(date_trunc('month', accident_date) AS DATE) AS accident_month FROM claims WHERE accident_date IS NOT NULL),
+pe AS (SELECT p.claim_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS payment_month, ROUND(CAST(p.payment_amount AS DECIMAL(18,2)) * CAST(c.inflation_factor AS DECIMAL(18,6)), 2) AS inflated FROM payments p LEFT JOIN raw_calendar c ON c.date_month = CAST(date_trunc('month', p.payment_date) AS DATE)),
+spine AS (SELECT cb.claim_id, cb.accident_year, cb.accident_month, cal.date_month AS valuation_month FROM cb JOIN raw_calendar cal ON cal.date_month >= cb.accident_month),
+mp AS (SELECT s.claim_id, s.accident_year, s.accident_month, s.valuation_month, COALESCE(SUM(pe.inflated), 0) AS paid_in_month FROM spine s LEFT JOIN pe ON s.claim_id = pe.claim_id AND s.valuation_month = pe.payment_month GROUP BY s.claim_id, s.accident_year, s.accident_month, s.valuation_month),
+dev AS (SELECT claim_id, accident_year, accident_month, valuation_month, CAST(year(valuation_month) AS INTEGER) AS valuation_year, CAST(12 * (year(valuation_month) - year(accident_month)) + month(valuation_month) - month(accident_month) AS INTEGER) AS development_month, paid_in_month, SUM(paid_in_month) OVER (PARTITION BY claim_id ORDER BY valuation_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS paid_to_date FROM mp),
+re AS (SELECT claim_id, CAST(date_trunc('month', valuation_date) AS DATE) AS valuation_month, COALESCE(CAST(case_reserve_amount AS DECIMAL(18,2)) + CAST(expense_reserve_amount AS DECIMAL(18,2)), 0) AS reserve FROM reserves WHERE month(valuation_date) = 12),
+ci AS (SELECT d.claim_id, d.accident_year, d.valuation_year, d.development_month AS dev_month, d.valuation_year - d.accident_year + 1 AS dev_year, d.paid_to_date, COALESCE(re.reserve, 0) AS reserve_amount, d.paid_to_date + COALESCE(re.reserve, 0) AS incurred_amount FROM dev d LEFT JOIN re ON d.claim_id = re.claim_id AND d.valuation_month = re.valuation_month WHERE month(d.valuation_month) = 12),
+tri AS (SELECT accident_year, valuation_year, CAST(valuation_year - accident_year + 1 AS INTEGER) AS dev_year, CAST(ROUND(SUM(paid_to_date), 2) AS DOUBLE) AS paid_to_date, CAST(ROUND(SUM(reserve_amount), 2) AS DOUBLE) AS reserve_amount, CAST(ROUND(SUM(incurred_amount), 2) AS DOUBLE) AS incurred_amount FROM ci GROUP BY accident_year, valuation_year)
+SELECT * FROM tri

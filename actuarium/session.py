@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; a cluster may override any of them.
@@ -14,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
     Taken from ``spark.checkpoint.dir``, or from the checkpoint folder set on the
-    running context. Jobs that store tables or stream state need one.
+    running context; without either, the session's warehouse folder, which is
+    where the cluster keeps its tables.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -40,6 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if sc_dir.isDefined():
         return sc_dir.get().rstrip("/")
-    raise RuntimeError(
-        "No shared folder: set spark.checkpoint.dir to a location every executor can reach"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_actuarium"
+
+
+def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Folder for one job's stored outputs over one input folder.
+
+    Outputs of different input folders never mix: the folder name carries a
+    digest of the input path.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{digest}/{job}"
