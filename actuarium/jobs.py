@@ -15,6 +15,7 @@ from actuarium.operators import chain_ladder as cl
 from actuarium.operators import enrich
 from actuarium.plans import marts
 from actuarium.plans.tables import Tables
+from actuarium.session import materialize
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -130,6 +131,11 @@ def incurred_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.incurred_triangle(_t(spark, data_dir))
 
 
+def _stored_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incurred triangle computed once, for jobs that read it more than once."""
+    return materialize(incurred_triangle(spark, data_dir))
+
+
 def incurred_triangle_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incurred triangle per policy region."""
     t = _t(spark, data_dir)
@@ -179,27 +185,27 @@ def latest_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ultimate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ultimate loss per accident year, as-coded factors."""
-    tri = incurred_triangle(spark, data_dir)
+    tri = _stored_triangle(spark, data_dir)
     return cl.ultimate_loss(tri, marts.as_coded_factors(tri))
 
 
 def chain_ladder_as_documented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ultimate loss per accident year with volume-weighted factors to ultimate."""
-    tri = incurred_triangle(spark, data_dir)
+    tri = _stored_triangle(spark, data_dir)
     return cl.ultimate_loss(tri, marts.documented_factors(tri))
 
 
 def loss_ratio_by_ay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss ratio per triangle cell over the year's premium, as-coded factors."""
     t = _t(spark, data_dir)
-    tri = marts.incurred_triangle(t)
+    tri = materialize(marts.incurred_triangle(t))
     return cl.loss_ratio_by_ay(tri, marts.as_coded_factors(tri), enrich.premium_by_year(t.exposure))
 
 
 def loss_ratio_by_ay_as_documented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss ratio per triangle cell with factors to ultimate."""
     t = _t(spark, data_dir)
-    tri = marts.incurred_triangle(t)
+    tri = materialize(marts.incurred_triangle(t))
     return cl.loss_ratio_by_ay(tri, marts.documented_factors(tri),
                                enrich.premium_by_year(t.exposure))
 
@@ -207,7 +213,7 @@ def loss_ratio_by_ay_as_documented(spark: SparkSession, data_dir: str) -> DataFr
 def exposure_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure rows with the year's portfolio ultimate."""
     t = _t(spark, data_dir)
-    tri = marts.incurred_triangle(t)
+    tri = materialize(marts.incurred_triangle(t))
     ult = cl.ultimate_loss(tri, marts.as_coded_factors(tri))
     return cl.exposure_alignment(enrich.exposure_summary(t.exposure, t.policy), ult)
 
@@ -218,9 +224,9 @@ def regional_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = enrich.claim_base(t.claims, t.policy, t.calendar).where(
         F.col("accident_date").isNotNull()).select(
         "claim_id", "accident_year", "accident_month", "region")
-    cells = triangles.incurred_cells(t.claims, t.payments, t.reserves, t.calendar,
-                                     by=["region"], seg_claims=seg)
-    tri = marts.incurred_triangle(t)
+    cells = materialize(triangles.incurred_cells(t.claims, t.payments, t.reserves, t.calendar,
+                                                 by=["region"], seg_claims=seg))
+    tri = triangles.portfolio_triangle(cells, ["region"])
     return cl.regional_loss_ratio(cells, marts.as_coded_factors(tri),
                                   enrich.exposure_summary(t.exposure, t.policy))
 
@@ -229,14 +235,15 @@ def ultimate_loss_by_loss_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain ladder per loss type, each with its own triangle and factors."""
     t = _t(spark, data_dir)
     by = ["loss_type"]
-    tri = triangles.incurred_triangle(t.claims, t.payments, t.reserves, t.calendar, by=by)
+    tri = materialize(triangles.incurred_triangle(t.claims, t.payments, t.reserves, t.calendar,
+                                                  by=by))
     f = cl.cumulative_ldf(cl.average_ldf(cl.link_ratios(tri, by), by), by)
     return cl.ultimate_loss(tri, f, by)
 
 
 def triangle_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and projected incurred cells."""
-    tri = incurred_triangle(spark, data_dir)
+    tri = _stored_triangle(spark, data_dir)
     return cl.triangle_completion(tri, cl.average_ldf(cl.link_ratios(tri)))
 
 

@@ -130,14 +130,14 @@ def incurred_cells(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
                .groupBy(*by, "accident_year",
                         F.year("valuation_month").alias("valuation_year"))
                .agg(F.sum("paid_to_date").alias("paid")))
-    snaps = december_snapshots(sc, reserves, calendar, by)
+    snaps = (december_snapshots(sc, reserves, calendar, by)
+             .groupBy("claim_id", *by, "accident_year", "accident_month", "valuation_month")
+             .agg(F.sum("reserve").alias("reserve"), F.count(F.lit(1)).alias("n_snapshots")))
     res = (snaps.groupBy(*by, "accident_year",
                          F.year("valuation_month").alias("valuation_year"))
                 .agg(F.sum("reserve").alias("reserve")))
-    repeats = (snaps.groupBy("claim_id", *by, "accident_year", "accident_month",
-                             "valuation_month")
-                    .agg((F.count(F.lit(1)) - 1).alias("extra"))
-                    .where(F.col("extra") > 0))
+    repeats = (snaps.where(F.col("n_snapshots") > 1)
+                    .withColumn("extra", F.col("n_snapshots") - 1))
     claim_paid = monthly_inflated_paid(payments, calendar)
     extra = (repeats.join(claim_paid, "claim_id")
                     .where((F.col("payment_month") >= F.col("accident_month"))
@@ -175,6 +175,15 @@ def incurred_triangle(claims: DataFrame, payments: DataFrame, reserves: DataFram
     return _typed_cells(incurred_cells(claims, payments, reserves, calendar, by, seg_claims), by)
 
 
+def portfolio_triangle(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The incurred triangle of the whole portfolio from segmented, unrounded
+    cells: summed over the segments, then rounded as :func:`incurred_triangle`."""
+    summed = (cells.groupBy("accident_year", "valuation_year", "dev_year")
+              .agg(*[F.sum(c).alias(c)
+                     for c in ("paid_to_date", "reserve_amount", "incurred_amount")]))
+    return _typed_cells(summed, [])
+
+
 def incurred_triangle_as_of(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
                             calendar: DataFrame, as_of: str = "2023-12-31") -> DataFrame:
     """The incurred triangle as known at date ``as_of``, for back-testing.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster may override any of them.
 DEFAULT_CONF = {
@@ -55,3 +56,29 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{digest}/{job}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set to the shared folder if none is set."""
+    sc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if sc_dir.isDefined():
+        return sc_dir.get()
+    path = f"{shared_dir(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage.
+
+    For results that several branches of a job read (a triangle, its factors):
+    the rows are computed once, written to the reliable checkpoint folder and
+    read from there, so later stages neither recompute the claim-level work nor
+    depend on executors that may since have been lost. Use it only for results
+    whose size is bounded independently of the portfolio size.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    snapshot = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return snapshot
