@@ -35,8 +35,7 @@ def installment_schedule(claims: DataFrame, estimates: DataFrame, pattern: DataF
     """
     c = (distinct_claims(claims).select("claim_id", "accident_date", "loss_type")
          .join(latest_estimate(estimates), "claim_id"))
-    sched = (c.join(F.broadcast(pattern.select("loss_type", "month_offset", "share")),
-                    "loss_type")
+    sched = (c.join(pattern.select("loss_type", "month_offset", "share"), "loss_type")
              .withColumn("payment_date", add_months_clamped("accident_date", "month_offset"))
              .where(F.col("payment_date") <= F.lit(cutoff).cast("date")))
     sched = with_loadings(sched, "accident_date", loading_periods, (WEATHER,), "acc_")

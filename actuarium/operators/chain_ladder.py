@@ -91,8 +91,8 @@ def latest_diagonal(triangle: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _project(cells: DataFrame, factors: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach F = the cumulative factor at the cell's age (1.0 without one) and
     project: latest incurred (2 dp), F (4 dp), ultimate = incurred x F (2 dp)."""
-    f = F.broadcast(factors.select(*by, F.col("dev_year_from").alias("dev_year"),
-                                   F.col("cumulative_ldf").alias("__f")))
+    f = factors.select(*by, F.col("dev_year_from").alias("dev_year"),
+                       F.col("cumulative_ldf").alias("__f"))
     factor = F.coalesce(F.col("__f"), F.lit(1.0))
     return (_join_on(cells, f, by, ["dev_year"])
             .withColumn("latest_incurred", F.round("incurred_amount", 2))
@@ -158,8 +158,8 @@ def regional_loss_ratio(region_cells: DataFrame, factors: DataFrame,
               .where(F.col("valuation_year") == F.col("__v"))
               .groupBy("accident_year", "region", "dev_year")
               .agg(F.sum("incurred_amount").alias("incurred_amount")))
-    f = F.broadcast(factors.select(F.col("dev_year_from").alias("dev_year"),
-                                   F.col("cumulative_ldf").alias("__f")))
+    f = factors.select(F.col("dev_year_from").alias("dev_year"),
+                       F.col("cumulative_ldf").alias("__f"))
     proj = (latest.join(f, "dev_year", "left")
             .select("accident_year", F.col("region").alias("__region"),
                     F.round(F.col("incurred_amount").cast("double")
@@ -181,17 +181,13 @@ def triangle_completion(triangle: DataFrame, ldf: DataFrame) -> DataFrame:
     """
     observed = triangle.select("accident_year", "dev_year", "incurred_amount",
                                F.lit(False).alias("is_projected"))
-    pairs = F.broadcast(ldf.select(F.col("dev_year_to").alias("__to")))
-    # The last age to fill is the largest factor age beyond the accident year's diagonal.
-    start = (latest_diagonal(triangle)
-             .join(pairs, F.col("__to") > F.col("dev_year"))
-             .groupBy("accident_year", "dev_year", "incurred_amount")
-             .agg(F.max("__to").alias("__n")))
+    last_age = ldf.agg(F.max("dev_year_to")).scalar()
+    start = latest_diagonal(triangle).withColumn("__n", last_age).where(
+        F.col("__n") > F.col("dev_year"))
     steps = start.select(
         "accident_year", F.col("incurred_amount").alias("__base"),
         F.explode(F.sequence(F.col("dev_year") + 1, F.col("__n"))).alias("dev_year"))
-    f = F.broadcast(ldf.select(F.col("dev_year_to").alias("dev_year"),
-                               F.col("ldf").alias("__f")))
+    f = ldf.select(F.col("dev_year_to").alias("dev_year"), F.col("ldf").alias("__f"))
     w = (Window.partitionBy("accident_year").orderBy("dev_year")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     projected = (steps.join(f, "dev_year", "left")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from actuarium.functions.dates import month_index_diff, month_start
 from actuarium.functions.keys import md5_key
 from actuarium.functions.money import inflate, money
+from actuarium.functions.months import spread_over_months
 from actuarium.operators.staging import stage_calendar
 
 # Natural keys of the raw tables; rows that share one are exact copies.
@@ -54,12 +55,12 @@ def policy_regions(policy: DataFrame) -> DataFrame:
 
 
 def calendar_months(calendar: DataFrame) -> DataFrame:
-    """Calendar months with their inflation index, marked for broadcast.
+    """Calendar months with their inflation index.
 
-    The calendar has one row per month of the reserving horizon, so it stays
-    small whatever the portfolio size.
+    The calendar has one row per month of the reserving horizon, so Spark's
+    size-based join selection broadcasts it; nothing here forces that.
     """
-    return F.broadcast(calendar.select("date_month", "inflation_factor"))
+    return calendar.select("date_month", "inflation_factor")
 
 
 def claim_dates(claims: DataFrame, *extra: str) -> DataFrame:
@@ -76,7 +77,7 @@ def claim_base(claims: DataFrame, policy: DataFrame, calendar: DataFrame) -> Dat
     """One row per claim with accident year and month, the policy's region and the
     accident month's calendar flags. A failed lookup leaves nulls and keeps the claim.
     """
-    cal = F.broadcast(stage_calendar(calendar).select(
+    cal = (stage_calendar(calendar).select(
         F.col("date_month").alias("accident_month"),
         F.col("is_covid_wave").alias("covid_wave_flag"),
         F.col("is_covid_lockdown").alias("covid_lockdown_flag"),
@@ -134,12 +135,11 @@ def monthly_inflated_paid(payments: DataFrame, calendar: DataFrame) -> DataFrame
 def claim_month_spine(claims: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per claim and calendar month from the claim's accident month on.
 
-    Claims never close. The calendar is broadcast, so the expansion happens where
-    the claims already are, without a shuffle.
+    Claims never close. Each claim's month range is expanded where the claim
+    already is and matched to the calendar by an equi-join.
     """
-    months = F.broadcast(calendar.select(F.col("date_month").alias("valuation_month")))
-    return (claim_dates(claims)
-            .join(months, F.col("valuation_month") >= F.col("accident_month"))
+    return (spread_over_months(claim_dates(claims), calendar.select("date_month"),
+                               F.col("accident_month"))
             .select("claim_id", "accident_year", "accident_month", "valuation_month"))
 
 

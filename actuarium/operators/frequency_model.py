@@ -47,7 +47,7 @@ def policy_months(exposure: DataFrame, policy: DataFrame, claims: DataFrame,
               .groupBy("policy_number", month_start("accident_date").alias("date_month"))
               .agg(F.count(F.lit(1)).alias("n_claims")))
     regions = policy.select("policy_number", "region").dropDuplicates(["policy_number"])
-    flags = F.broadcast(calendar.select("date_month", *CALENDAR_FLAGS))
+    flags = calendar.select("date_month", *CALENDAR_FLAGS)
     return (pm.join(counts, ["policy_number", "date_month"], "left")
             .join(regions, "policy_number", "left")
             .join(flags, "date_month", "left")

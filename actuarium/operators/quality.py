@@ -144,7 +144,7 @@ def run_checks(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFra
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    return (F.broadcast(meta).join(counts, "idx")
+    return (meta.join(counts, "idx")
             .select("table_name", "column_name", "check_type", "severity",
                     F.col("failures").cast("bigint").alias("failures"),
                     F.when(F.col("failures") == 0, "pass")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from actuarium.functions.dates import month_index_diff, month_start
 from actuarium.functions.money import money
+from actuarium.functions.months import spread_over_months
 from actuarium.operators.enrich import (
     claim_dates,
     claim_month_spine,
@@ -75,8 +76,7 @@ def cohort_development(seg_claims: DataFrame, payments: DataFrame, calendar: Dat
             .where(F.col("payment_month") >= F.col("accident_month"))
             .groupBy(*by, *cohort, F.col("payment_month").alias("valuation_month"))
             .agg(F.sum("paid").alias("paid_in_month")))
-    months = F.broadcast(calendar.select(F.col("date_month").alias("valuation_month")))
-    spine = sizes.join(months, F.col("valuation_month") >= F.col("accident_month"))
+    spine = spread_over_months(sizes, calendar.select("date_month"), F.col("accident_month"))
     w = (Window.partitionBy(*by, *cohort).orderBy("valuation_month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (_join_on(spine, paid, by, cohort + ["valuation_month"])
@@ -103,7 +103,7 @@ def december_snapshots(seg_claims: DataFrame, reserves: DataFrame, calendar: Dat
                        by: Sequence[str] = ()) -> DataFrame:
     """Distinct December snapshots that fall on a claim's spine: known claim,
     month in the calendar and not before the accident month. Adds ``reserve``."""
-    months = F.broadcast(calendar.select(F.col("date_month").alias("valuation_month")))
+    months = calendar.select(F.col("date_month").alias("valuation_month"))
     return reserve_amount(
         distinct_reserves(reserves)
         .where(F.month("valuation_date") == 12)
@@ -209,8 +209,8 @@ def claim_paid_at(seg_claims: DataFrame, payments: DataFrame, calendar: DataFram
     month before its valuation row. A claim holds at most one row per calendar
     month, whatever its number of payments.
     """
-    vm = F.broadcast(valuation_months.select("valuation_month"))
-    vals = (seg_claims.join(vm, F.col("valuation_month") >= F.col("accident_month"))
+    vals = (spread_over_months(seg_claims, valuation_months.select("valuation_month"),
+                               F.col("accident_month"), month_col="valuation_month")
             .select("claim_id", "valuation_month", F.lit(1).alias("kind"),
                     F.lit(None).cast("decimal(28,2)").alias("paid")))
     pays = (monthly_inflated_paid(payments, calendar)
@@ -264,8 +264,7 @@ def paid_triangle_approx(claims: DataFrame, payments: DataFrame, calendar: DataF
                 .groupBy(F.year("accident_date").alias("accident_year"),
                          month_start("accident_date").alias("accident_month"))
                 .agg(F.hll_sketch_agg("claim_id", lg_config_k).alias("sketch")))
-    months = F.broadcast(calendar.select(F.col("date_month").alias("valuation_month")))
-    counts = (sketches.join(months, F.col("valuation_month") >= F.col("accident_month"))
+    counts = (spread_over_months(sketches, calendar.select("date_month"), F.col("accident_month"))
               .groupBy("accident_year",
                        month_index_diff("valuation_month", "accident_month").alias("dev_month"))
               .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_claims_approx")))

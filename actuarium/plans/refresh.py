@@ -110,10 +110,9 @@ def merge_payments(stored: DataFrame, batch: DataFrame) -> DataFrame:
     rows with a taken id are replaced, the others kept as they are. Running the
     merge again with the same batch on its output changes nothing.
     """
-    m = stored.agg(F.max("payment_date").alias("__m"))
-    taken = (batch.join(F.broadcast(m), F.col("payment_date") > F.coalesce(
-                 F.col("__m"), F.lit("0001-01-01").cast("date")))
-             .drop("__m")
+    stored_max = stored.agg(F.max("payment_date")).scalar()
+    taken = (batch.where(F.col("payment_date")
+                         > F.coalesce(stored_max, F.lit("0001-01-01").cast("date")))
              .dropDuplicates(["payment_id"]))
     kept = stored.join(taken.select("payment_id"), "payment_id", "left_anti")
     cols = stored.columns
