@@ -177,6 +177,7 @@ def layer_tables(t: Tables) -> dict[str, DataFrame]:
     """Every relation a declared check reads, as lazy DataFrames."""
     tri = marts.incurred_triangle(t)
     built = marts.marts_from_triangle(t, tri)
+    dev = enrich.development_age(t.claims, t.payments, t.calendar)
     return {
         **source_tables(t),
         "stg_policy": staging.stage_policy(t.policy),
@@ -188,8 +189,9 @@ def layer_tables(t: Tables) -> dict[str, DataFrame]:
         "stg_transactions": staging.stage_transactions(t.transactions),
         "int_claim_base": enrich.claim_base(t.claims, t.policy, t.calendar),
         "int_payments_enriched": enrich.payments_enriched(t.payments, t.claims, t.calendar),
-        "int_claim_monthly_paid": enrich.claim_monthly_paid(t.claims, t.payments, t.calendar),
-        "int_dev_month": enrich.development_age(t.claims, t.payments, t.calendar),
+        "int_dev_month": dev,
+        "int_claim_monthly_paid": dev.select("claim_id", "accident_year", "accident_month",
+                                             "valuation_month", "paid_in_month", "paid_to_date"),
         "int_reserve_snapshot_enriched": enrich.reserves_enriched(t.reserves, t.claims),
         "int_exposure_summary": enrich.exposure_summary(t.exposure, t.policy),
         "mart_paid_triangle": triangles.paid_triangle(t.claims, t.payments, t.calendar),
