@@ -102,17 +102,19 @@ def export_marts_csv(spark: SparkSession, data_dir: str, export_root: str) -> Da
     return out
 
 
-def merge_payments(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_payments(stored: DataFrame, batch: DataFrame, lookback_days: int = 0) -> DataFrame:
     """Stored payments upserted with the batch rows dated after the stored maximum.
 
-    M = the largest stored payment date. Batch rows dated strictly after M (all
-    dated rows when the store is empty) are taken, one per payment id; stored
-    rows with a taken id are replaced, the others kept as they are. Running the
-    merge again with the same batch on its output changes nothing.
+    M = the largest stored payment date. Batch rows dated strictly after
+    M - ``lookback_days`` (all dated rows when the store is empty) are taken, one
+    per payment id; stored rows with a taken id are replaced, the others kept as
+    they are. With the default of 0, rows dated on M or earlier are skipped; a
+    lookback re-reads that margin so late rows are upserted too. Running the merge
+    again with the same batch on its output changes nothing.
     """
     stored_max = stored.agg(F.max("payment_date")).scalar()
-    taken = (batch.where(F.col("payment_date")
-                         > F.coalesce(stored_max, F.lit("0001-01-01").cast("date")))
+    cutoff = F.date_sub(F.coalesce(stored_max, F.lit("0001-12-31").cast("date")), lookback_days)
+    taken = (batch.where(F.col("payment_date") > cutoff)
              .dropDuplicates(["payment_id"]))
     kept = stored.join(taken.select("payment_id"), "payment_id", "left_anti")
     cols = stored.columns
@@ -120,11 +122,12 @@ def merge_payments(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def incremental_payments_load(spark: SparkSession, stored: DataFrame, batch: DataFrame,
-                              root: str, name: str = "payments") -> str:
+                              root: str, name: str = "payments",
+                              lookback_days: int = 0) -> str:
     """Merge a batch into the stored payments and write the result as a new
     version of ``name`` under ``root``, never over the input it read. A rerun
     after a stop writes the same table again. Returns the new version's path."""
-    return write_mart(merge_payments(stored, batch), root, name)
+    return write_mart(merge_payments(stored, batch, lookback_days), root, name)
 
 
 def monthly_close_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

@@ -111,3 +111,47 @@ def test_gate_blocks_publishing_on_dirty_sources(spark, odd, scratch):
     assert sinks.current_version(spark, scratch, "ultimate_loss") is None
     with pytest.raises(refresh.PublishBlocked):
         refresh.reserving_full_refresh(spark, odd, scratch, require_clean_sources=True)
+
+
+def test_lookback_upserts_late_rows(spark):
+    import datetime as dt
+
+    stored = spark.createDataFrame([("P1", "C1", dt.date(2025, 12, 31), 10.0),
+                                    ("P0", "C1", dt.date(2025, 12, 1), 3.0)], schemas.RAW_PAYMENTS)
+    batch = spark.createDataFrame([("P2", "C1", dt.date(2025, 12, 31), 5.0),
+                                   ("P0", "C1", dt.date(2025, 12, 1), 4.0),
+                                   ("P5", "C1", dt.date(2025, 11, 1), 1.0)], schemas.RAW_PAYMENTS)
+    got = sorted(collect(refresh.merge_payments(stored, batch, lookback_days=31)))
+    assert got == [("P0", "C1", dt.date(2025, 12, 1), 4.0), ("P1", "C1", dt.date(2025, 12, 31), 10.0),
+                   ("P2", "C1", dt.date(2025, 12, 31), 5.0)]
+    again = refresh.merge_payments(refresh.merge_payments(stored, batch, 31), batch, 31)
+    assert sorted(collect(again)) == got
+
+
+def test_read_csv_with_declared_schema(spark, sf0001, scratch):
+    claims = spark.read.parquet(f"{sf0001}/raw_claims.parquet")
+    sinks.write_csv(claims, f"{scratch}/claims_csv")
+    back = raw.read_csv(spark, f"{scratch}/claims_csv", "raw_claims")
+    assert back.schema == schemas.RAW_CLAIMS
+    assert not diff_rows(collect(back), collect(claims))
+    with open(f"{scratch}/bad.csv", "w") as f:
+        f.write("claim_id,policy_number,accident_date,reported_date,loss_type,claimant_age\n")
+        f.write("X1,P1,not-a-date,2020-01-01,glass,40\n")  # made-up malformed row
+    with pytest.raises(Exception):
+        raw.read_csv(spark, f"{scratch}/bad.csv", "raw_claims").collect()
+
+
+def test_earning_without_the_expiration_month(spark):
+    import datetime as dt
+
+    from actuarium.operators.exposure import earn_exposure
+    from tests.worked_example import POLICIES, calendar_rows
+
+    pol = spark.createDataFrame(POLICIES, schemas.RAW_POLICY)
+    cal = spark.createDataFrame(calendar_rows(), schemas.RAW_CALENDAR)
+    both = earn_exposure(pol, cal).where("policy_number = 'P2'").count()
+    twelve = earn_exposure(pol, cal, include_expiration_month=False).where(
+        "policy_number = 'P2'").count()
+    assert (both, twelve) == (13, 12)
+    assert earn_exposure(pol, cal).where("policy_number = 'P3'").agg(
+        F.max("date_month")).first()[0] == dt.date(2023, 12, 1)
