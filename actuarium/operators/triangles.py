@@ -93,6 +93,11 @@ def paid_triangle(claims: DataFrame, payments: DataFrame, calendar: DataFrame,
     oldest ages later claims drop out and cumulative paid can fall.
     """
     dev = cohort_development(segmented_claims(claims, by), payments, calendar, by)
+    return paid_triangle_from_development(dev, by)
+
+
+def paid_triangle_from_development(dev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The paid triangle from :func:`cohort_development` rows."""
     return (dev.groupBy(*by, "accident_year",
                         month_index_diff("valuation_month", "accident_month").alias("dev_month"))
                .agg(F.sum("paid_to_date").cast("double").alias("paid_to_date"),
@@ -115,17 +120,20 @@ def december_snapshots(seg_claims: DataFrame, reserves: DataFrame, calendar: Dat
 
 def incurred_cells(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
                    calendar: DataFrame, by: Sequence[str] = (),
-                   seg_claims: DataFrame | None = None) -> DataFrame:
+                   seg_claims: DataFrame | None = None,
+                   development: DataFrame | None = None) -> DataFrame:
     """Year-end paid, reserve and incurred by segment, accident year and valuation
     year, as exact decimals (the incurred triangle before rounding and typing).
 
     A claim with k snapshots in one December repeats its paid to date k times,
     as the claim-level rows do; that correction touches only those claims.
+    ``development`` may pass :func:`cohort_development` rows computed already.
     """
     by = list(by)
     sc = seg_claims if seg_claims is not None else segmented_claims(claims, by)
     cell = [*by, "accident_year", "valuation_year"]
-    dev = cohort_development(sc, payments, calendar, by)
+    dev = (development if development is not None
+           else cohort_development(sc, payments, calendar, by))
     paid = (dev.where(F.month("valuation_month") == 12)
                .groupBy(*by, "accident_year",
                         F.year("valuation_month").alias("valuation_year"))
@@ -165,14 +173,16 @@ def _typed_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def incurred_triangle(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
                       calendar: DataFrame, by: Sequence[str] = (),
-                      seg_claims: DataFrame | None = None) -> DataFrame:
+                      seg_claims: DataFrame | None = None,
+                      development: DataFrame | None = None) -> DataFrame:
     """Year-end paid, reserve and incurred by accident year and valuation year,
     each summed then rounded to cents; ``dev_year`` = valuation - accident year + 1.
 
     Only December valuations count; reserves are not carried forward, and a
     calendar ending before a December gives no valuation for that year.
     """
-    return _typed_cells(incurred_cells(claims, payments, reserves, calendar, by, seg_claims), by)
+    return _typed_cells(incurred_cells(claims, payments, reserves, calendar, by, seg_claims,
+                                       development), by)
 
 
 def portfolio_triangle(cells: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ refresh, and the lineage of the small marts is cut at the stored triangle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from actuarium.operators.quality import gate
 from actuarium.plans import marts as mart_plans
 from actuarium.plans.checks import source_report
 from actuarium.plans.tables import Tables
+from actuarium.session import materialize
 from actuarium.sources.sinks import (
     current_version,
     read_current,
@@ -39,22 +42,36 @@ def _counts(spark: SparkSession, paths: dict[str, str], label: str = "mart_name"
     return out
 
 
+def _write_all(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write independent marts concurrently: Spark runs jobs submitted from
+    several threads side by side, so small marts do not leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(write_mart, df, root, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_marts(t: Tables, root: str, payments: DataFrame | None = None) -> dict[str, str]:
-    """Build and store the six marts under ``root``; returns each new version's path."""
+    """Build and store the six marts under ``root``; returns each new version's path.
+
+    The cohort development (bounded by accident months x calendar months) is
+    computed once and both triangles derive from it; the marts after the
+    incurred triangle read its stored version.
+    """
     spark = t.spark
-    paths = {
-        "paid_triangle": write_mart(
-            triangles.paid_triangle(t.claims, payments if payments is not None else t.payments,
-                                    t.calendar), root, "paid_triangle"),
-        "incurred_triangle": write_mart(mart_plans.incurred_triangle(t, payments), root,
-                                        "incurred_triangle"),
-    }
+    pay = payments if payments is not None else t.payments
+    sc = triangles.segmented_claims(t.claims)
+    dev = materialize(triangles.cohort_development(sc, pay, t.calendar))
+    paths = _write_all({
+        "paid_triangle": triangles.paid_triangle_from_development(dev),
+        "incurred_triangle": triangles.incurred_triangle(
+            t.claims, pay, t.reserves, t.calendar, seg_claims=sc, development=dev),
+    }, root)
     tri = spark.read.parquet(paths["incurred_triangle"])
     factors_path = write_mart(mart_plans.as_coded_factors(tri), root, "cumulative_ldf")
     paths["cumulative_ldf"] = factors_path
     derived = mart_plans.marts_from_triangle(t, tri, spark.read.parquet(factors_path))
-    for name in ("ultimate_loss", "loss_ratio_by_ay", "exposure_alignment"):
-        paths[name] = write_mart(derived[name], root, name)
+    paths.update(_write_all({name: derived[name] for name in
+                             ("ultimate_loss", "loss_ratio_by_ay", "exposure_alignment")}, root))
     return {n: paths[n] for n in mart_plans.MART_NAMES}
 
 
