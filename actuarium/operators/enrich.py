@@ -191,11 +191,16 @@ def reserves_enriched(reserves: DataFrame, claims: DataFrame) -> DataFrame:
 
 def exposure_summary(exposure: DataFrame, policy: DataFrame) -> DataFrame:
     """Earned exposure and premium by calendar year of earning (``accident_year``)
-    and policy region as stored; an unknown policy forms the null region."""
-    return (distinct_exposure(exposure)
-            .select("policy_number", F.year("date_month").alias("accident_year"),
-                    "earned_exposure", "earned_premium")
-            .join(policy_regions(policy), "policy_number", "left")
+    and policy region as stored; an unknown policy forms the null region.
+
+    Exposure is summed per policy and year before the region lookup, so a policy
+    with a very large number of rows (a fleet) reaches the join as a few rows.
+    """
+    per_policy = (distinct_exposure(exposure)
+                  .groupBy("policy_number", F.year("date_month").alias("accident_year"))
+                  .agg(F.sum("earned_exposure").alias("earned_exposure"),
+                       F.sum("earned_premium").alias("earned_premium")))
+    return (per_policy.join(policy_regions(policy), "policy_number", "left")
             .groupBy("accident_year", "region")
             .agg(F.sum("earned_exposure").alias("earned_exposure"),
                  F.sum("earned_premium").alias("earned_premium")))
