@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from actuarium.functions.dates import month_index_diff, month_start
 from actuarium.functions.keys import md5_key
 from actuarium.functions.money import inflate, money
-from actuarium.functions.months import spread_over_months
+from actuarium.functions.months import month_lookup, spread_over_months
 from actuarium.operators.staging import stage_calendar
 
 # Natural keys of the raw tables; rows that share one are exact copies.
@@ -54,15 +54,6 @@ def policy_regions(policy: DataFrame) -> DataFrame:
     return policy.select("policy_number", "region").dropDuplicates(POLICY_KEY)
 
 
-def calendar_months(calendar: DataFrame) -> DataFrame:
-    """Calendar months with their inflation index.
-
-    The calendar has one row per month of the reserving horizon, so Spark's
-    size-based join selection broadcasts it; nothing here forces that.
-    """
-    return calendar.select("date_month", "inflation_factor")
-
-
 def claim_dates(claims: DataFrame, *extra: str) -> DataFrame:
     """Distinct claims with accident month and year, dropping null accident dates."""
     return (distinct_claims(claims)
@@ -77,36 +68,34 @@ def claim_base(claims: DataFrame, policy: DataFrame, calendar: DataFrame) -> Dat
     """One row per claim with accident year and month, the policy's region and the
     accident month's calendar flags. A failed lookup leaves nulls and keeps the claim.
     """
-    cal = (stage_calendar(calendar).select(
-        F.col("date_month").alias("accident_month"),
-        F.col("is_covid_wave").alias("covid_wave_flag"),
-        F.col("is_covid_lockdown").alias("covid_lockdown_flag"),
-        F.col("is_weather_event").alias("weather_event_flag"),
-        F.col("travel_boom").alias("travel_boom_flag"),
-    ))
+    flags = month_lookup(stage_calendar(calendar), "date_month", "is_covid_wave",
+                         "is_covid_lockdown", "is_weather_event", "travel_boom")
     c = distinct_claims(claims).select(
         "claim_id", "policy_number", "accident_date", "reported_date", "loss_type",
         "claimant_age",
         F.year("accident_date").alias("accident_year"),
         month_start("accident_date").alias("accident_month"),
     )
+    month = flags[F.col("accident_month")]
     return (c.join(policy_regions(policy), "policy_number", "left")
-             .join(cal, "accident_month", "left")
              .select("claim_id", md5_key("claim_id").alias("claim_key"), "policy_number",
                      "accident_date", "reported_date", "accident_year", "accident_month",
-                     "loss_type", "claimant_age", "region", "covid_wave_flag",
-                     "covid_lockdown_flag", "weather_event_flag", "travel_boom_flag"))
+                     "loss_type", "claimant_age", "region",
+                     month["is_covid_wave"].alias("covid_wave_flag"),
+                     month["is_covid_lockdown"].alias("covid_lockdown_flag"),
+                     month["is_weather_event"].alias("weather_event_flag"),
+                     month["travel_boom"].alias("travel_boom_flag")))
 
 
 def payments_enriched(payments: DataFrame, claims: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each distinct payment with its month, year, the month's inflation index, the
     inflated amount (exact, rounded to cents) and the claim's accident year.
     """
-    cal = calendar_months(calendar).withColumnRenamed("date_month", "payment_month")
+    index = month_lookup(calendar, "date_month", "inflation_factor")
     ay = distinct_claims(claims).select("claim_id", F.year("accident_date").alias("accident_year"))
     return (distinct_payments(payments)
             .withColumn("payment_month", month_start("payment_date"))
-            .join(cal, "payment_month", "left")
+            .withColumn("inflation_factor", index[F.col("payment_month")]["inflation_factor"])
             .join(ay, "claim_id", "left")
             .select("payment_id", "claim_id", "payment_date", "payment_month",
                     F.year("payment_date").alias("payment_year"), "payment_amount",
@@ -123,15 +112,29 @@ def monthly_inflated_paid(payments: DataFrame, calendar: DataFrame) -> DataFrame
     before any claim join bounds a claim's rows by the number of calendar months,
     so a claim with a huge number of payments does not skew the joins after it.
     """
-    cal = calendar_months(calendar).withColumnRenamed("date_month", "payment_month")
+    index = month_lookup(calendar, "date_month", "inflation_factor")
+    month = index[month_start("payment_date")]
     return (distinct_payments(payments)
             .select("claim_id", month_start("payment_date").alias("payment_month"),
-                    "payment_amount")
-            .join(cal, "payment_month")
+                    "payment_amount", month["inflation_factor"].alias("inflation_factor"),
+                    month.isNotNull().alias("__in_calendar"))
+            .where(F.col("__in_calendar"))
             .groupBy("claim_id", "payment_month")
             .agg(F.sum(inflate("payment_amount", "inflation_factor")).alias("paid")))
 
 
+def paid_by_month_per_claim(payments: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per claim with a map from calendar month to the month's inflated paid.
+
+    A claim's map holds at most one entry per calendar month, so it stays small
+    however many payments the claim has; it is shuffled on the claim key only.
+    """
+    return (monthly_inflated_paid(payments, calendar)
+            .groupBy("claim_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("payment_month", "paid")))
+                 .alias("paid_by_month")))
+
+
 def claim_month_spine(claims: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per claim and calendar month from the claim's accident month on.
 
@@ -146,14 +149,19 @@ def claim_month_spine(claims: DataFrame, calendar: DataFrame) -> DataFrame:
 def claim_monthly_paid(claims: DataFrame, payments: DataFrame, calendar: DataFrame) -> DataFrame:
     """Inflated paid per claim-month over the claim's spine, zero-filled, with the
     running paid to date.
+
+    Only claims and their small month-to-paid maps are shuffled, both on the
+    claim key; the spine is expanded after that join, so the running sum per
+    claim needs no further shuffle of spine-sized data.
     """
-    paid = monthly_inflated_paid(payments, calendar).withColumnRenamed(
-        "payment_month", "valuation_month")
     w = (Window.partitionBy("claim_id").orderBy("valuation_month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (claim_month_spine(claims, calendar)
-            .join(paid, ["claim_id", "valuation_month"], "left")
-            .withColumn("paid_in_month", F.coalesce("paid", F.lit(0).cast("decimal(28,2)")))
+    with_paid = claim_dates(claims).join(paid_by_month_per_claim(payments, calendar),
+                                         "claim_id", "left")
+    spine = spread_over_months(with_paid, calendar.select("date_month"), F.col("accident_month"))
+    paid = F.coalesce(F.element_at("paid_by_month", F.col("valuation_month")),
+                      F.lit(0).cast("decimal(28,2)"))
+    return (spine.withColumn("paid_in_month", paid)
             .select("claim_id", "accident_year", "accident_month", "valuation_month",
                     F.col("paid_in_month").cast("double").alias("paid_in_month"),
                     F.sum("paid_in_month").over(w).cast("double").alias("paid_to_date")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from actuarium.functions.dates import month_index_diff, month_start
 from actuarium.functions.money import money
-from actuarium.functions.months import spread_over_months
+from actuarium.functions.months import month_lookup, spread_over_months
 from actuarium.operators.enrich import (
     claim_dates,
     claim_month_spine,
@@ -108,12 +108,12 @@ def december_snapshots(seg_claims: DataFrame, reserves: DataFrame, calendar: Dat
                        by: Sequence[str] = ()) -> DataFrame:
     """Distinct December snapshots that fall on a claim's spine: known claim,
     month in the calendar and not before the accident month. Adds ``reserve``."""
-    months = calendar.select(F.col("date_month").alias("valuation_month"))
+    in_calendar = month_lookup(calendar)
     return reserve_amount(
         distinct_reserves(reserves)
         .where(F.month("valuation_date") == 12)
         .withColumn("valuation_month", month_start("valuation_date"))
-        .join(months, "valuation_month", "left_semi")
+        .where(in_calendar[F.col("valuation_month")].isNotNull())
         .join(seg_claims.select("claim_id", *by, "accident_year", "accident_month"), "claim_id")
         .where(F.col("valuation_month") >= F.col("accident_month")))
 
