@@ -37,14 +37,36 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def distinct_deliveries(events: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Each transaction once, however often it is delivered.
+
+    Without ``max_lateness`` the de-duplication state keeps every id seen, so a
+    repeat arriving at any later time is still dropped. Where the feed bounds how
+    late a delivery can be relative to the newest event seen (for example
+    ``"120 days"``), that bound keeps the state to the ids within it; a delivery
+    later than the bound is then dropped by the watermark, so choose it above
+    the feed's real lateness.
+    """
+    if max_lateness is None:
+        return events.dropDuplicates(["transaction_id"])
+    # Watermarks need a zoned timestamp; the wall-clock time is read as UTC.
+    timed = events.withColumn("__event_time",
+                              F.to_utc_timestamp(F.col("event_timestamp").cast("timestamp"),
+                                                 "UTC"))
+    return (timed.withWatermark("__event_time", max_lateness)
+            .dropDuplicatesWithinWatermark(["transaction_id"])
+            .drop("__event_time"))
+
+
 def ingest_transactions(events: DataFrame, table_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        max_lateness: str | None = None) -> StreamingQuery:
     """Append each distinct transaction once to the staged table at ``table_path``.
 
     Values pass through unchanged; the file sink commits each micro-batch
     atomically with the checkpoint, so readers never see a partial batch.
     """
-    writer = (events.dropDuplicates(["transaction_id"])
+    writer = (distinct_deliveries(events, max_lateness)
               .writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
               .outputMode("append"))

@@ -65,3 +65,14 @@ def test_paid_to_date_stream_matches_batch(spark, odd):
     assert not diff_rows(collect(got), collect(want))
     again = jobs.paid_to_date_stream(spark, odd)  # restart: nothing new, same result
     assert not diff_rows(collect(again), collect(want))
+
+
+def test_bounded_lateness_keeps_rows_within_the_bound(spark, sf0001, scratch):
+    events = spark.read.parquet(f"{sf0001}/raw_transactions.parquet")
+    landing = f"{scratch}/landing"
+    _land_in_parts(spark, events, landing, 2)
+    src = file_stream(spark, landing, schemas.RAW_TRANSACTIONS)
+    ingest_transactions(src, f"{scratch}/table", f"{scratch}/ck",
+                        max_lateness="3650 days").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/table")
+    assert not diff_rows(collect(got), collect(events.distinct()))
