@@ -39,6 +39,24 @@ def inflate(amount: str | Column, factor: str | Column) -> Column:
     return F.round(money(amount) * _c(factor).cast(FACTOR), 2).cast(MONEY)
 
 
+# Scale for order-independent sums of non-money doubles (ratios, earned fractions).
+EXACT = T.DecimalType(38, 12)
+
+
+def exact_sum(col: str | Column) -> Column:
+    """Sum of doubles that does not depend on the order rows arrive in.
+
+    Each value is fixed to 12 decimals and summed as a decimal, so reruns and
+    different partitionings give the same bits; returned as a double.
+    """
+    return F.sum(_c(col).cast(EXACT)).cast("double")
+
+
+def exact_avg(col: str | Column) -> Column:
+    """Mean of doubles, independent of row order (see :func:`exact_sum`)."""
+    return F.avg(_c(col).cast(EXACT)).cast("double")
+
+
 def round_cents(col: str | Column, scale: int = 2) -> Column:
     """Round a computed double to ``scale`` decimals, halves away from zero.
 

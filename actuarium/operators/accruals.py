@@ -54,34 +54,36 @@ def paid_as_of(claims: DataFrame, payments: DataFrame, cutoff: str = DEFAULT_CUT
     clamped to month end and always offset from the accident date; those after
     ``cutoff`` are dropped. Payments dated on the anniversary count.
 
-    An as-of running sum: payments summed per claim and day, merged with the
-    anniversary rows and accumulated in date order per claim. A claim holds at
-    most one payment row per day, however many payments it has.
+    Payments are summed per claim and day and gathered into one small array per
+    claim (at most one entry per day, however many payments the claim has),
+    joined to the claim on the claim key; the anniversaries are then expanded in
+    place and each sums the entries dated on or before it, so the
+    anniversary rows are never shuffled.
     """
     cut = F.lit(cutoff).cast("date")
+    zero = F.lit(0).cast("decimal(28,2)")
+    daily = (distinct_payments(payments)
+             .where(F.col("payment_date").isNotNull())
+             .groupBy("claim_id", "payment_date")
+             .agg(F.sum(money("payment_amount")).alias("amount"))
+             .groupBy("claim_id")
+             .agg(F.collect_list(F.struct("payment_date", "amount")).alias("paid_days")))
     anniversaries = (distinct_claims(claims)
                      .where(F.col("accident_date").isNotNull())
-                     .select("claim_id", "accident_date",
-                             F.explode(F.sequence(F.lit(0), F.lit(max_months - 1)))
-                             .alias("month_index"))
-                     .withColumn("on_date", add_months_clamped("accident_date", "month_index"))
-                     .where(F.col("on_date") <= cut)
-                     .select("claim_id", "on_date", "month_index", F.lit(1).alias("kind"),
-                             F.lit(None).cast("decimal(28,2)").alias("amount")))
-    paid = (distinct_payments(payments)
-            .where(F.col("payment_date").isNotNull())
-            .groupBy("claim_id", F.col("payment_date").alias("on_date"))
-            .agg(F.sum(money("payment_amount")).alias("amount"))
-            .select("claim_id", "on_date", F.lit(None).cast("int").alias("month_index"),
-                    F.lit(0).alias("kind"), "amount"))
-    w = (Window.partitionBy("claim_id").orderBy("on_date", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (anniversaries.unionByName(paid)
-            .withColumn("paid_to_date", F.coalesce(F.sum("amount").over(w),
-                                                   F.lit(0).cast("decimal(28,2)")))
-            .where(F.col("kind") == 1)
-            .select("claim_id", "month_index", F.col("on_date").alias("valuation_date"),
-                    F.col("paid_to_date").cast("double")))
+                     .select("claim_id", "accident_date")
+                     .join(daily, "claim_id", "left")
+                     .withColumn("month_index",
+                                 F.explode(F.sequence(F.lit(0), F.lit(max_months - 1))))
+                     .withColumn("valuation_date",
+                                 add_months_clamped("accident_date", "month_index"))
+                     .where(F.col("valuation_date") <= cut))
+    upto = F.filter(F.coalesce("paid_days", F.array().cast(
+        "array<struct<payment_date:date,amount:decimal(28,2)>>")),
+        lambda p: p["payment_date"] <= F.col("valuation_date"))
+    paid = F.aggregate(upto, zero, lambda acc, p: F.coalesce(
+        (acc + p["amount"]).cast("decimal(28,2)"), acc))
+    return anniversaries.select("claim_id", "month_index", "valuation_date",
+                                paid.cast("double").alias("paid_to_date"))
 
 
 def learning_curve_reserve(claims: DataFrame, payments: DataFrame, estimates: DataFrame,

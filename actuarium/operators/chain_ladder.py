@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actuarium.functions.money import exact_avg, exact_sum
 from actuarium.operators.triangles import _join_on
 
 
@@ -49,13 +50,13 @@ def link_ratios(triangle: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def average_ldf(ratios: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Simple (unweighted) mean link ratio per pair of development years."""
     return (ratios.groupBy(*by, "dev_year_from", "dev_year_to")
-                  .agg(F.avg("link_ratio").alias("ldf")))
+                  .agg(exact_avg("link_ratio").alias("ldf")))
 
 
 def volume_weighted_ldf(ratios: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum of later over sum of earlier incurred per pair of development years."""
     return (ratios.groupBy(*by, "dev_year_from", "dev_year_to")
-                  .agg((F.sum("incurred_to") / F.sum("incurred_from")).alias("ldf")))
+                  .agg((exact_sum("incurred_to") / exact_sum("incurred_from")).alias("ldf")))
 
 
 def cumulative_ldf(ldf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -157,7 +158,7 @@ def regional_loss_ratio(region_cells: DataFrame, factors: DataFrame,
               .withColumn("__v", F.max("valuation_year").over(w))
               .where(F.col("valuation_year") == F.col("__v"))
               .groupBy("accident_year", "region", "dev_year")
-              .agg(F.sum("incurred_amount").alias("incurred_amount")))
+              .agg(exact_sum("incurred_amount").alias("incurred_amount")))
     f = factors.select(F.col("dev_year_from").alias("dev_year"),
                        F.col("cumulative_ldf").alias("__f"))
     proj = (latest.join(f, "dev_year", "left")

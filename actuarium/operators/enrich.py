@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from actuarium.functions.dates import month_index_diff, month_start
 from actuarium.functions.keys import md5_key
-from actuarium.functions.money import inflate, money
+from actuarium.functions.money import EXACT, exact_sum, inflate, money
 from actuarium.functions.months import month_lookup, spread_over_months
 from actuarium.operators.staging import stage_calendar
 
@@ -206,12 +206,12 @@ def exposure_summary(exposure: DataFrame, policy: DataFrame) -> DataFrame:
     """
     per_policy = (distinct_exposure(exposure)
                   .groupBy("policy_number", F.year("date_month").alias("accident_year"))
-                  .agg(F.sum("earned_exposure").alias("earned_exposure"),
-                       F.sum("earned_premium").alias("earned_premium")))
+                  .agg(F.sum(F.col("earned_exposure").cast(EXACT)).alias("earned_exposure"),
+                       F.sum(F.col("earned_premium").cast(EXACT)).alias("earned_premium")))
     return (per_policy.join(policy_regions(policy), "policy_number", "left")
             .groupBy("accident_year", "region")
-            .agg(F.sum("earned_exposure").alias("earned_exposure"),
-                 F.sum("earned_premium").alias("earned_premium")))
+            .agg(F.sum("earned_exposure").cast("double").alias("earned_exposure"),
+                 F.sum("earned_premium").cast("double").alias("earned_premium")))
 
 
 def premium_by_year(exposure: DataFrame) -> DataFrame:
@@ -222,7 +222,7 @@ def premium_by_year(exposure: DataFrame) -> DataFrame:
     """
     return (distinct_exposure(exposure)
             .groupBy(F.year("date_month").alias("accident_year"))
-            .agg(F.sum("earned_premium").alias("earned_premium")))
+            .agg(exact_sum("earned_premium").alias("earned_premium")))
 
 
 def reserve_amount(df: DataFrame) -> DataFrame:

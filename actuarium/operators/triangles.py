@@ -24,6 +24,7 @@ from actuarium.operators.enrich import (
     claim_month_spine,
     distinct_reserves,
     monthly_inflated_paid,
+    paid_by_month_per_claim,
     reserve_amount,
     with_development_age,
 )
@@ -210,47 +211,34 @@ def incurred_triangle_as_of(claims: DataFrame, payments: DataFrame, reserves: Da
     return tri.select(t.alias("as_of_date"), *tri.columns)
 
 
-def claim_paid_at(seg_claims: DataFrame, payments: DataFrame, calendar: DataFrame,
-                  valuation_months: DataFrame) -> DataFrame:
-    """Paid to date of each claim at the given calendar months on its spine.
-
-    An as-of running sum over the claim's monthly payments: valuation rows and
-    payment rows are merged per claim and summed in month order, payments of a
-    month before its valuation row. A claim holds at most one row per calendar
-    month, whatever its number of payments.
-    """
-    vals = (spread_over_months(seg_claims, valuation_months.select("valuation_month"),
-                               F.col("accident_month"), month_col="valuation_month")
-            .select("claim_id", "valuation_month", F.lit(1).alias("kind"),
-                    F.lit(None).cast("decimal(28,2)").alias("paid")))
-    pays = (monthly_inflated_paid(payments, calendar)
-            .join(seg_claims.select("claim_id", "accident_month"), "claim_id")
-            .where(F.col("payment_month") >= F.col("accident_month"))
-            .select("claim_id", F.col("payment_month").alias("valuation_month"),
-                    F.lit(0).alias("kind"), "paid"))
-    w = (Window.partitionBy("claim_id").orderBy("valuation_month", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (vals.unionByName(pays)
-                .withColumn("paid_to_date", F.coalesce(F.sum("paid").over(w), _zero()))
-                .where(F.col("kind") == 1)
-                .select("claim_id", "valuation_month", "paid_to_date"))
-
-
 def claim_incurred(claims: DataFrame, payments: DataFrame, reserves: DataFrame,
                    calendar: DataFrame) -> DataFrame:
     """Per claim and year end: paid to date, the December reserve and their sum.
 
     One row per December snapshot of the claim-month, or one with reserve 0 when
     there is none; two snapshots in a December repeat the paid amount.
+
+    The claim's monthly paid (a map, one entry per month at most) and its
+    December snapshots (an array) are joined to the claim on the claim key; the
+    year-end rows are then expanded in place, without shuffling them.
     """
     sc = segmented_claims(claims)
-    decembers = calendar.where(F.month("date_month") == 12).select(
-        F.col("date_month").alias("valuation_month"))
-    paid = claim_paid_at(sc, payments, calendar, decembers).join(
-        sc.select("claim_id", "accident_year", "accident_month"), "claim_id")
-    snaps = december_snapshots(sc, reserves, calendar).select(
-        "claim_id", "valuation_month", "reserve")
-    rows = paid.join(snaps, ["claim_id", "valuation_month"], "left")
+    decembers = calendar.where(F.month("date_month") == 12).select("date_month")
+    snaps = (december_snapshots(sc, reserves, calendar)
+             .groupBy("claim_id")
+             .agg(F.collect_list(F.struct("valuation_month", "reserve")).alias("snapshots")))
+    per_claim = (sc.join(paid_by_month_per_claim(payments, calendar), "claim_id", "left")
+                 .join(snaps, "claim_id", "left"))
+    year_ends = spread_over_months(per_claim, decembers, F.col("accident_month"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    paid_so_far = F.aggregate(
+        F.map_values(F.map_filter(F.coalesce("paid_by_month", F.create_map().cast(
+            "map<date,decimal(28,2)>")), lambda k, v: (k >= F.col("accident_month")) & (k <= F.col("valuation_month")))),
+        zero, lambda acc, v: F.coalesce((acc + v).cast("decimal(28,2)"), acc))
+    matching = F.filter("snapshots", lambda s: s["valuation_month"] == F.col("valuation_month"))
+    rows = (year_ends.withColumn("paid_to_date", paid_so_far)
+            .withColumn("snapshot", F.explode_outer(matching))
+            .withColumn("reserve", F.col("snapshot.reserve")))
     reserve = F.coalesce("reserve", F.lit(0).cast("decimal(19,2)"))
     return with_development_age(rows).select(
         "claim_id", "accident_year", "valuation_year",
@@ -302,7 +290,6 @@ __all__ = [
     "claim_incurred",
     "claim_level_paid_triangle",
     "claim_month_spine",
-    "claim_paid_at",
     "cohort_development",
     "december_snapshots",
     "incurred_cells",

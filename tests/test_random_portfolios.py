@@ -38,11 +38,14 @@ def build(claims, payments, reserves, repeat):
         claim_id = f"C{k}" if k < len(claim_rows) else "UNKNOWN"
         amount = None if cents is None else cents / 100
         pay_rows.append((f"PM{j}", claim_id, base + dt.timedelta(days=offset), amount))
-    res_rows = []
+    res_rows, seen = [], set()
     for k, year, day, case, expense in reserves:
         claim_id = f"C{k}" if k < len(claim_rows) else "UNKNOWN"
-        res_rows.append((claim_id, dt.date(year, 12, min(day, 28)), float(case),
-                         None if expense is None else float(expense)))
+        key = (claim_id, dt.date(year, 12, min(day, 28)))
+        if key in seen:
+            continue  # the feed promises one snapshot per claim and date, repeats aside
+        seen.add(key)
+        res_rows.append((*key, float(case), None if expense is None else float(expense)))
     if repeat and claim_rows:
         claim_rows.append(claim_rows[0])
         pay_rows.extend(pay_rows[:2])
