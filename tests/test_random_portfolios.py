@@ -66,7 +66,7 @@ def test_triangles_match_plain_sql(spark, tmp_path_factory, claims, payments, re
     write_portfolio(spark, folder, claims=c, payments=p, reserves=r, calendar=cal,
                     policies=POLICIES)
     for name in ("paid_triangle", "incurred_triangle", "claim_incurred", "ultimate_loss",
-                 "cumulative_ldf_to_ultimate"):
+                 "cumulative_ldf_to_ultimate", "claim_monthly_paid", "paid_as_of"):
         got = [tuple(x) for x in getattr(jobs, name)(spark, folder).collect()]
         _, want = duck_rows(PLAIN_SQL[name], folder)
         assert not diff_rows(got, want), (name, diff_rows(got, want))
