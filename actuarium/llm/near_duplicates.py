@@ -5,12 +5,12 @@ hash of each shingle gives both its bin and its rank there; the lowest per bin i
 signature, and an empty bin borrows from another by a fixed random order of its own
 (optimal densification). Classes that agree on a whole band of bins share a bucket.
 
-A bucket offers only stars: its members against two hubs, so the number of pairs grows
+A bucket offers only stars: its members against a few hubs, so the number of pairs grows
 with the members, not with their square. Pairs are confirmed on the full sets and joined
 into components. A star misses members that are near each other but not near a hub; so
 buckets that still hold several components offer stars with other hubs, also split by
-pairs of bands, which keeps only closer classes together, until two rounds in a
-row link nothing more.
+pairs of bands, which keeps only closer classes together, until a round links
+nothing more.
 """
 
 from __future__ import annotations
@@ -119,19 +119,25 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("text").distinct().mapInArrow(collect, "node long, shingles array<long>")
 
 
-def _stars(members: DataFrame, least_percent: int, turn: int) -> DataFrame:
-    """Candidate pairs (a, b): each bucket's two hubs with its members of other components.
+def _stars(members: DataFrame, turns: list[int]) -> DataFrame:
+    """Candidate pairs (a, b): the members (key, node) of each bucket with its hubs.
 
-    ``members`` has key, node, n and root. Hubs are drawn by hash, for each bucket and
-    ``turn`` anew. Pairs whose sizes alone rule out the similarity are left out.
+    Every turn scrambles the nodes by bucket and takes the lowest and the highest.
     """
-    drawn = F.struct(F.xxhash64("node", "key", F.lit(turn)).alias("draw"), "node", "n", "root")
-    hubs = (members.groupBy("key").agg(F.array(F.min(drawn), F.max(drawn)).alias("hubs"),
-                                       F.min("root").alias("low"), F.max("root").alias("high"))
-            .where("low <> high").select("key", F.explode("hubs").alias("hub")).checkpoint())
-    near = 100 * F.least("n", "hub.n") >= least_percent * F.greatest("n", "hub.n")
-    return (members.join(hubs, "key").where((F.col("root") != F.col("hub.root")) & near)
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+    masks = [F.xxhash64("key", F.lit(turn)) for turn in turns]
+    ends = [end(F.col("node").bitwiseXOR(mask)).alias(f"{end.__name__}{i}")
+            for i, mask in enumerate(masks) for end in (F.min, F.max)]
+    hubs = F.array_distinct(F.array(*(F.col(f"{end}{i}").bitwiseXOR(mask)
+                                      for i, mask in enumerate(masks) for end in ("min", "max"))))
+    crowded = members.groupBy("key").agg(*ends).where("min0 <> max0").select("key", F.explode(hubs).alias("hub")).checkpoint()
+    return members.join(crowded, "key").where("node <> hub").select(
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, rooted: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different components so far."""
+    one, other = (rooted.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
+    return pairs.join(one, "a").join(other, "b").where("root_a <> root_b").select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, least_percent: int) -> DataFrame:
@@ -175,6 +181,11 @@ def _pairs_of_bands(bands: Column) -> Column:
                                for step in range(1, 2 * SPLITS, 2))))
 
 
+def _rooted(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each class's root; one without links is its own."""
+    return classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose texts are near copies.
 
@@ -190,29 +201,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
     ensure_checkpoint_dir(docs.sparkSession)
     features = _features(docs, width).checkpoint()
     classes = features.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.min("n_shingles").alias("n"),
+        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"),
         F.min("bands").alias("bands")).checkpoint()
-    members = classes.select("node", "n", F.col("node").alias("root"), F.explode("bands").alias("key"))
-    crowded = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key").checkpoint()
-    close = members.join(crowded, "key").select("node").distinct()
-    close = classes.join(close, "node").checkpoint()  # all that a later round can link
+    pairs = _stars(classes.select("node", F.explode("bands").alias("key")), [0]).checkpoint()
+    near = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    close = classes.join(near, "node").checkpoint()  # all that a later round can link
     shingles = _shingles(docs, close.select("text_key"), width).checkpoint()
+    groups = connected(_confirmed(pairs, shingles, least_percent))
 
-    buckets = close.select("node", "n", F.col("node").alias("root"), F.explode("bands").alias("key"))
-    groups = connected(_confirmed(_stars(buckets, least_percent, 0), shingles, least_percent))
-    quiet = 0
+    buckets = _rooted(close, groups).select("node", "root", F.explode("bands").alias("key"))
+    mixed = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = close.join(buckets.join(mixed, "key").select("node").distinct(), "node", "left_semi").checkpoint()
+    members = unsettled.select("node", F.explode(_pairs_of_bands(F.col("bands"))).alias("key"))
     for turn in range(1, MOST_ROUNDS):
-        rooted = close.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = rooted.select("node", "n", "root", F.explode(_pairs_of_bands(F.col("bands"))).alias("key"))
-        more = _confirmed(_stars(split, least_percent, turn), shingles, least_percent).checkpoint()
+        apart = _apart(_stars(members, [2 * turn, 2 * turn + 1]), _rooted(unsettled, groups))
+        more = _confirmed(apart, shingles, least_percent).checkpoint()
         if more.isEmpty():
-            quiet += 1
-            if quiet == 2:
-                break
-            continue
+            break
         groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
-    rooted = close.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
+    rooted = _rooted(close, groups).select("node", "first_id", "root")
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = rooted.join(named, "root").select("node", "component_id")
     by_class = classes.select("node", "first_id").join(linked, "node", "left").select(
