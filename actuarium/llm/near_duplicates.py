@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from actuarium.session import ensure_checkpoint_dir
 
-BANDS, ROWS = 48, 7   # a pair of similarity 0.8 shares no band once in 80,000 times
+BANDS, ROWS = 32, 6   # a pair of similarity 0.8 shares no band once in 16,000 times
 BINS = BANDS * ROWS
-SPLITS = 6              # partners that each band gets in a later round
+SPLITS = 2              # partners that each band gets in a later round
 MOST_ROUNDS = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -122,14 +122,16 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 def _stars(members: DataFrame, turns: list[int]) -> DataFrame:
     """Candidate pairs (a, b): the members (key, node) of each bucket with its hubs.
 
-    Every turn scrambles the nodes by bucket and takes the lowest and the highest.
+    Every turn scrambles the nodes by bucket and takes the lowest and the highest. With
+    a column ``root``, buckets of a single component are left out.
     """
     masks = [F.xxhash64("key", F.lit(turn)) for turn in turns]
     ends = [end(F.col("node").bitwiseXOR(mask)).alias(f"{end.__name__}{i}")
             for i, mask in enumerate(masks) for end in (F.min, F.max)]
     hubs = F.array_distinct(F.array(*(F.col(f"{end}{i}").bitwiseXOR(mask)
                                       for i, mask in enumerate(masks) for end in ("min", "max"))))
-    crowded = members.groupBy("key").agg(*ends).where("min0 <> max0").select("key", F.explode(hubs).alias("hub")).checkpoint()
+    several = "root" if "root" in members.columns else "node"
+    crowded = members.groupBy("key").agg(*ends, F.min(several).alias("low"), F.max(several).alias("high")).where("low <> high").select("key", F.explode(hubs).alias("hub")).checkpoint()
     return members.join(crowded, "key").where("node <> hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
@@ -172,13 +174,13 @@ def connected(links: DataFrame) -> DataFrame:
         edges, before = smaller.where("a <> b").distinct().checkpoint(), now
 
 
-def _pairs_of_bands(bands: Column) -> Column:
-    """Keys of every band, alone and joined with several others."""
+def _pairs_of_bands(bands: Column, turn: int) -> Column:
+    """Keys of every band, alone and joined with others, which each turn changes."""
     def turned(step: int) -> Column:
         return F.concat(F.slice(bands, step + 1, BANDS - step), F.slice(bands, 1, step))
 
     return F.flatten(F.array(bands, *(F.zip_with(bands, turned(step), lambda x, y: F.xxhash64(x, y))
-                               for step in range(1, 2 * SPLITS, 2))))
+                               for step in range(1 + SPLITS * turn, 1 + SPLITS * (turn + 1)))))
 
 
 def _rooted(classes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -212,9 +214,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
     buckets = _rooted(close, groups).select("node", "root", F.explode("bands").alias("key"))
     mixed = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     unsettled = close.join(buckets.join(mixed, "key").select("node").distinct(), "node", "left_semi").checkpoint()
-    members = unsettled.select("node", F.explode(_pairs_of_bands(F.col("bands"))).alias("key"))
     for turn in range(1, MOST_ROUNDS):
-        apart = _apart(_stars(members, [2 * turn, 2 * turn + 1]), _rooted(unsettled, groups))
+        rooted = _rooted(unsettled, groups)
+        members = rooted.select("node", "root", F.explode(_pairs_of_bands(F.col("bands"), turn)).alias("key"))
+        apart = _apart(_stars(members, [2 * turn, 2 * turn + 1]), rooted)
         more = _confirmed(apart, shingles, least_percent).checkpoint()
         if more.isEmpty():
             break

@@ -65,9 +65,7 @@ def repeated_words(words: Column) -> Column:
             F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
             F.lit(0).cast("long"), lambda total, n: total + n)
 
-    return let(let(F.transform(words, lambda w: F.xxhash64(w)), windows),
-               lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long"))
-               .otherwise(let(places(h), covered)))
+    return let(let(let(F.transform(words, lambda w: F.xxhash64(w)), windows), places), covered)
 
 
 def plain_rules(docs: DataFrame) -> DataFrame:
@@ -89,15 +87,14 @@ def plain_rules(docs: DataFrame) -> DataFrame:
             .drop("_words"))
 
 
-def ngram_buckets(text: Column) -> Column:
-    """Buckets of a text's tokens and of its pairs of neighbouring tokens."""
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+def tokens(text: Column) -> Column:
+    """Runs of letters and digits, and runs of punctuation."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
 
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
-    return let(tokens, lambda t: F.concat(
-        F.transform(t, lambda w: bucket(w)),
-        F.transform(t, lambda w, i: bucket(w, F.get(t, i + 1)))))
+
+def bucket(*ngram: Column) -> Column:
+    """The bucket of one token, or of a token and the next; a text's last pair has no second."""
+    return F.xxhash64(*ngram).bitwiseAND(BUCKETS - 1).cast("int")
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -> DataFrame:
@@ -110,7 +107,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_00
     ids = (trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
            .orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted))
     counts = (docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("_trusted"), "left")
-              .select("_trusted", F.explode(ngram_buckets(F.col("text"))).alias("bucket"))
+              .select("_trusted", tokens(F.col("text")).alias("t"))
+              .select("_trusted", F.explode(F.arrays_zip("t", F.slice("t", 2, F.greatest(F.size("t"), F.lit(1))).alias("next"))).alias("n"))
+              .select("_trusted", F.explode(F.array(bucket(F.col("n.t")), bucket(F.col("n.t"), F.col("n.next")))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("n_trusted")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").na.fill(0)
@@ -129,8 +128,11 @@ def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE)
     has no words, fails and scores 0. Repeated rows get the same verdict. Columns of
     these names in the input are replaced. Without trusted ids all texts score about 0.
     """
-    score = let(ngram_buckets(F.col("text")), lambda b: F.aggregate(
-        b, F.lit(0.0), lambda total, x: total + F.get("_weights", x)) / F.greatest(F.size(b), F.lit(1)))
+    def total(t: Column) -> Column:
+        weighed = F.transform(t, lambda w, i: F.get("_weights", bucket(w)) + F.get("_weights", bucket(w, F.get(t, i + 1))))
+        return F.aggregate(weighed, F.lit(0.0), lambda a, b: a + b) / F.greatest(2 * F.size(t), F.lit(1))
+
+    score = let(tokens(F.col("text")), total)
     return (plain_rules(docs).withColumn("_weights", bucket_weights(docs, trusted).scalar())
             .withColumn("score", score).drop("_weights")
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score)))
