@@ -457,7 +457,7 @@ def transactions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from actuarium.streaming import file_stream, ingest_transactions
 
     root = job_dir(spark, data_dir, "transactions_stream")
-    events = file_stream(spark, data_dir, RAW_TRANSACTIONS, "raw_transactions.parquet")
+    events = file_stream(spark, f"{data_dir}/raw_transactions.parquet", RAW_TRANSACTIONS)
     ingest_transactions(events, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/table")
 
@@ -469,7 +469,7 @@ def claim_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from actuarium.streaming import claim_status_updates, current_state, file_stream, write_changes
 
     root = job_dir(spark, data_dir, "claim_status_stream")
-    events = file_stream(spark, data_dir, RAW_TRANSACTIONS, "raw_transactions.parquet")
+    events = file_stream(spark, f"{data_dir}/raw_transactions.parquet", RAW_TRANSACTIONS)
     write_changes(claim_status_updates(events), f"{root}/changes",
                   f"{root}/checkpoint").awaitTermination()
     return current_state(spark, f"{root}/changes", ["claim_id"],
@@ -483,7 +483,7 @@ def paid_to_date_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from actuarium.streaming import current_state, file_stream, paid_to_date_updates, write_changes
 
     root = job_dir(spark, data_dir, "paid_to_date_stream")
-    payments = file_stream(spark, data_dir, RAW_PAYMENTS, "raw_payments.parquet")
+    payments = file_stream(spark, f"{data_dir}/raw_payments.parquet", RAW_PAYMENTS)
     write_changes(paid_to_date_updates(payments), f"{root}/changes",
                   f"{root}/checkpoint").awaitTermination()
     return current_state(spark, f"{root}/changes", ["claim_id"],

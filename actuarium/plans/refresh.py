@@ -105,13 +105,12 @@ def source_quality_gate(spark: SparkSession, data_dir: str, root: str, publish:
 
 def export_marts_csv(spark: SparkSession, data_dir: str, export_root: str) -> DataFrame:
     """Write each mart as a headed CSV folder ``<export_root>/<mart>``, replacing
-    earlier exports. Returns the data rows written per mart, read back from the
+    earlier exports. The marts are computed once and stored, then exported. Returns the data rows written per mart, read back from the
     CSV with the mart's schema."""
-    t = Tables(spark, data_dir)
-    built = mart_plans.build_marts(t)
+    stored = write_marts(Tables(spark, data_dir), f"{export_root.rstrip('/')}/_stored")
     out = None
     for name in mart_plans.MART_NAMES:
-        df = built[name]
+        df = spark.read.parquet(stored[name])
         path = write_csv(df, f"{export_root.rstrip('/')}/{name}")
         c = read_exported_csv(spark, path, df.schema).groupBy().count().select(
             F.lit(name).alias("mart_name"), F.col("count").alias("row_count"))
@@ -147,13 +146,17 @@ def incremental_payments_load(spark: SparkSession, stored: DataFrame, batch: Dat
     return write_mart(merge_payments(stored, batch, lookback_days), root, name)
 
 
-def monthly_close_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def monthly_close_refresh(spark: SparkSession, data_dir: str, root: str,
+                          stored: DataFrame | None = None) -> DataFrame:
     """Month-end close: store the merged payments, then rebuild and store the
-    incurred triangle from them. Returns the stored triangle."""
+    incurred triangle from them. Returns the stored triangle.
+
+    The batch is merged into ``raw_payments``, or into ``stored`` to go on from an
+    earlier month's merged table.
+    """
     t = Tables(spark, data_dir)
-    stored = (read_current(spark, root, "payments")
-              if current_version(spark, root, "payments") else t.payments)
-    merged_path = incremental_payments_load(spark, stored, t.payments_incoming, root)
+    merged_path = incremental_payments_load(
+        spark, t.payments if stored is None else stored, t.payments_incoming, root)
     merged = spark.read.parquet(merged_path)
     tri_path = write_mart(mart_plans.incurred_triangle(t, merged), root, "incurred_triangle")
     return spark.read.parquet(tri_path)

@@ -66,19 +66,23 @@ def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
 def write_csv(df: DataFrame, path: str) -> str:
     """Export as comma-separated text with one header line; nulls as empty fields.
 
-    Replaces an earlier export at ``path``.
+    Text keeps its spaces and line breaks; an empty text is a pair of quotes. Replaces an earlier export at ``path``.
     """
     (df.write.mode("overwrite")
        .option("header", True)
        .option("nullValue", "")
        .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export of :func:`write_csv` back with the mart's schema."""
-    return (spark.read.schema(schema).option("header", True)
+    # Unquoted empty fields are null; a null mark that no text holds keeps "" apart.
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("nullValue", "\u0000").option("emptyValue", "")
             .option("mode", "FAILFAST").csv(path))
 
 

@@ -27,14 +27,14 @@ from actuarium.operators.lifecycle import EVENT_TYPES, clean_text
 BATCH_COL = "batch_id"
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None
-                ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (those matching ``file_pattern``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+def file_stream(spark: SparkSession, path: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: one file, or a folder in which part files arrive."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern that only this path matches, it may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def distinct_deliveries(events: DataFrame, max_lateness: str | None = None) -> DataFrame:

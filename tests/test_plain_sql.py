@@ -1,8 +1,4 @@
-"""Every job equals its plain claim-level SQL statement, run by DuckDB.
-
-The statements build the claim x month spine and self-joins directly, so they
-check the cohort rewrites and pre-aggregations of the Spark plans independently.
-"""
+"""Jobs equal a second calculation: a plain SQL statement, or one claim by claim."""
 
 from __future__ import annotations
 
@@ -11,6 +7,7 @@ import pytest
 from actuarium import jobs
 from actuarium.plain_sql import PLAIN_SQL
 from tests.compare import diff_rows, duck_rows
+from tests.expected import TRIANGLES
 
 NAMES = sorted(PLAIN_SQL)
 
@@ -32,3 +29,9 @@ def test_matches_sql_on_sample(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_rows(spark, odd, name):
     _check(spark, name, odd)
+
+
+@pytest.mark.parametrize("name", sorted(TRIANGLES))
+def test_triangles_match_claim_by_claim_sums(spark, sf0001, name):
+    got = [tuple(r) for r in getattr(jobs, name)(spark, sf0001).collect()]
+    assert not diff_rows(got, TRIANGLES[name](sf0001))

@@ -1,4 +1,4 @@
-"""Cohort-form triangles equal the plain claim-level SQL on generated portfolios.
+"""Cohort-form triangles equal a claim-by-claim calculation on generated portfolios.
 
 Portfolios are made up for the test and include the awkward rows real feeds
 carry: repeated rows, unknown claims, payments before the accident or outside the
@@ -13,8 +13,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from actuarium import jobs
-from actuarium.plain_sql import PLAIN_SQL
-from tests.compare import diff_rows, duck_rows
+from tests.compare import diff_rows
+from tests.expected import TRIANGLES
 from tests.worked_example import POLICIES, calendar_rows, write_portfolio
 
 DAY0 = dt.date(2020, 6, 1)
@@ -58,18 +58,16 @@ def build(claims, payments, reserves, repeat):
        payments=st.lists(payment_st, max_size=12),
        reserves=st.lists(reserve_st, max_size=8),
        repeat=st.booleans())
-def test_triangles_match_plain_sql(spark, tmp_path_factory, claims, payments, reserves, repeat):
+def test_triangles_match_claim_by_claim_sums(spark, tmp_path_factory, claims, payments, reserves, repeat):
     folder = str(tmp_path_factory.mktemp("portfolio"))
     c, p, r = build(claims, payments, reserves, repeat)
     cal = [(dt.date(y, m, 1), 0, 0, 0, 1.0 + (y - 2020) * 0.013, 0)
            for y in range(2020, 2025) for m in range(1, 13) if (y, m) != (2022, 5)]
     write_portfolio(spark, folder, claims=c, payments=p, reserves=r, calendar=cal,
                     policies=POLICIES)
-    for name in ("paid_triangle", "incurred_triangle", "claim_incurred", "ultimate_loss",
-                 "cumulative_ldf_to_ultimate", "claim_monthly_paid", "paid_as_of"):
+    for name, expected in TRIANGLES.items():
         got = [tuple(x) for x in getattr(jobs, name)(spark, folder).collect()]
-        _, want = duck_rows(PLAIN_SQL[name], folder)
-        assert not diff_rows(got, want), (name, diff_rows(got, want))
+        assert not diff_rows(got, expected(folder)), name
 
 
 def test_calendar_rows_helper_is_monthly():

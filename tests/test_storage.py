@@ -51,7 +51,26 @@ def test_csv_export_round_trips(spark, sf0001, scratch):
         assert not diff_rows(collect(back), collect(df))
         with open(next(p for p in __import__("glob").glob(f"{scratch}/{name}/part-*"))) as f:
             header = f.readline().strip()
-        assert header == ",".join(df.columns) or header == ""
+        assert header == ",".join(df.columns)
+
+
+def test_csv_keeps_spaces_empty_text_and_line_breaks(spark, scratch):
+    df = spark.createDataFrame([(1, " West "), (2, ""), (3, None), (4, 'a\nb "c", d'), (5, "\t")], "k int, v string")
+    path = sinks.write_csv(df, f"{scratch}/text")
+    assert sorted(collect(sinks.read_exported_csv(spark, path, df.schema))) == sorted(collect(df))
+
+
+def test_monthly_close_follows_its_inputs(spark, sf0001, scratch):
+    for name in ("raw_claims", "raw_reserve_snapshot", "raw_calendar", "raw_payments_incoming"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    payments = spark.read.parquet(f"{sf0001}/raw_payments.parquet")
+
+    def paid(factor):
+        (payments.withColumn("payment_amount", F.col("payment_amount") * factor)
+         .write.mode("overwrite").parquet(f"{scratch}/raw_payments.parquet"))
+        return refresh.monthly_close_refresh(spark, scratch, f"{scratch}/out").agg(F.sum("paid_to_date")).first()[0]
+
+    assert paid(2) > 1.5 * paid(1)
 
 
 def test_load_raw_sources_counts_and_publishes(spark, odd):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from actuarium import jobs, schemas
@@ -76,3 +77,12 @@ def test_bounded_lateness_keeps_rows_within_the_bound(spark, sf0001, scratch):
                         max_lateness="3650 days").awaitTermination()
     got = spark.read.parquet(f"{scratch}/table")
     assert not diff_rows(collect(got), collect(events.distinct()))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+@pytest.mark.parametrize("name", ["transactions_stream_ingest", "claim_status_stream", "paid_to_date_stream"])
+def test_streams_read_single_files_and_folders_alike(spark, sf0001, scratch, name, parts):
+    for table in ("raw_transactions", "raw_payments"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(parts).write.parquet(f"{scratch}/{table}.parquet")
+    got = collect(getattr(jobs, name)(spark, scratch))
+    assert got and not diff_rows(got, collect(getattr(jobs, name)(spark, sf0001)))
