@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import nsmallest
+from sys import intern
 from zlib import crc32
 
 import numpy as np
@@ -88,10 +89,9 @@ class ToxicityModel:
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's margin of each word: its highest over the word's chunks."""
         out = np.full(len(words), -np.inf, np.float32)
-        parts = [(i, c) for i, w in enumerate(words) for c in _chunks(w)]
-        parts.sort(key=lambda p: len(p[1]))
-        for at in range(0, len(parts), 8192):
-            block = parts[at:at + 8192]
+        by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
+        for at in range(0, len(words), 2048):
+            block = [(i, c) for i in by_length[at:at + 2048] for c in _chunks(words[i])]
             key, weight = subsequences([c for _, c in block])
             np.maximum.at(out, [i for i, _ in block], (self.weights[key] * weight).sum(1) + self.bias)
         return out
@@ -113,7 +113,7 @@ class ToxicityModel:
             yield pd.Series(self.probability(np.array(top)))
 
 
-def _without_copies(bags: list[set[str]], toxic: list[int]) -> tuple[list[set[str]], list[int]]:
+def _without_copies(bags: list[tuple[str, ...]], toxic: list[int]) -> tuple[list[tuple[str, ...]], list[int]]:
     """One bag of each group of copies, told by the five words with the lowest checksums.
 
     Every word of a text that was copied often would otherwise look like an insult.
@@ -146,7 +146,7 @@ def _descend(v: np.ndarray, loss, newton, steps: int = 40) -> np.ndarray:
 
 def _svm(z: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     """Weights (bias last) of a linear machine with squared hinge loss."""
-    z1 = np.hstack([z, np.ones((len(z), 1))])
+    z1 = np.hstack([z, np.ones((len(z), 1))]).astype(np.float32)
     ridge = np.r_[np.ones(z.shape[1]), 1e-3]
 
     def loss(v):
@@ -155,7 +155,7 @@ def _svm(z: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     def newton(v):
         miss = 1 - y * (z1 @ v)
         a, t = z1[miss > 0], (y * miss)[miss > 0]
-        return np.linalg.solve(np.diag(ridge) + cost * a.T @ a, cost * a.T @ t - ridge * v)
+        return np.linalg.solve(np.diag(ridge) + cost * (a.T @ a), cost * (a.T @ t) - ridge * v)
 
     return _descend(np.zeros(z1.shape[1]), loss, newton)
 
@@ -178,9 +178,9 @@ def _line(top: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _similarity(words: list[str], table: np.ndarray) -> np.ndarray:
     """Kernel values between words and the landmarks, whose subsequences are in ``table``."""
     out = np.empty((len(words), table.shape[1]), np.float32)
-    for at in range(0, len(words), 256):
-        key, weight = subsequences([_chunks(w)[0] for w in words[at:at + 256]])
-        out[at:at + 256] = np.einsum("nf,nfl->nl", weight, table[key])
+    for at in range(0, len(words), 64):
+        key, weight = subsequences([_chunks(w)[0] for w in words[at:at + 64]])
+        out[at:at + 64] = np.einsum("nf,nfl->nl", weight, table[key])
     return out
 
 
@@ -192,7 +192,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 320, rounds: int =
     examples are the words that best tell toxic texts from others, and each toxic text's highest-scoring word, plain and with a character inserted.
     Counterexamples are words of harmless texts, those that score highest among them. Without texts of both kinds every text scores 0.
     """
-    bags, toxic = _without_copies([words_of(t) for t in texts], toxic)
+    bags, toxic = _without_copies([tuple(map(intern, words_of(t))) for t in texts], toxic)
     y = np.asarray(toxic)
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 0.0, 0.0, -30.0)
@@ -226,9 +226,10 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 320, rounds: int =
         positive = examples + [_disguised(w, rng) for w in examples]
         words = positive + counter
         target = np.r_[np.ones(len(positive)), -np.ones(len(counter))]
-        v = _svm(_similarity(words, table) @ whiten, target, 10.0)
+        v = _svm(_similarity(words, table) @ whiten.astype(np.float32), target, 10.0)
         model = ToxicityModel((table @ (whiten @ v[:-1])).astype(np.float32), float(v[-1]), 1.0, 0.0)
         margin = dict(zip(seen, model.margins(list(seen)).tolist(), strict=True))
+        del v, words
         examples = telling * 8 + [max(bag, key=lambda w: (margin[w], w)) for bag in bad if bag]
         hard = sorted(harmless, key=lambda w: (-margin[w], w))[:1500]
         counter = list(dict.fromkeys(counter + hard))
