@@ -13,6 +13,7 @@ word costs a few table lookups, and each task scores a distinct word once.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ HASH_BITS = 16
 MAX_SPAN = 5          # letters from the first to the last of a subsequence, less one
 GAP_DECAY = 0.6
 CHUNK = 32            # longer words are scored as overlapping chunks of this length
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _OFFSETS = [(a, b) for b in range(2, MAX_SPAN + 1) for a in range(1, b)]
 _SPACED = re.compile(r" \S \S \S(?: \S)+(?!\S)")
 _NOT_LETTERS = re.compile(r"[\W_]+")
@@ -244,16 +246,25 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 8000, max_chars:
     """Fit on the texts of at most ``max_texts`` labelled ids, of at most ``max_chars`` each.
 
     ``labels`` has doc_id and toxic (0 or 1). The ids are those with the lowest hash, so
-    the choice is repeatable and small enough to be sent to every task. Rows without a
-    text or label are left out.
+    the choice is repeatable and small enough for one task, which trains the model. Rows
+    without a text or label are left out.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
     rows = (docs.select("doc_id", "text").where(F.char_length("text") <= max_chars)
             .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").distinct()
-            .orderBy("doc_id", "text").limit(max_texts).collect())
-    return fit([r.text for r in rows], [r.toxic for r in rows])
+            .orderBy("doc_id", "text").limit(max_texts).select("text", "toxic"))
+
+    def fit_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch["text"].to_pylist()
+            toxic += batch["toxic"].to_pylist()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, toxic))], pa.binary())], names=["model"])
+
+    fitted = rows.coalesce(1).mapInArrow(fit_here, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
