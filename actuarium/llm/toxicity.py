@@ -17,8 +17,6 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nsmallest
-from sys import intern
 from zlib import crc32
 
 import numpy as np
@@ -115,15 +113,26 @@ class ToxicityModel:
             yield pd.Series(self.probability(np.array(top)))
 
 
-def _without_copies(bags: list[tuple[str, ...]], toxic: list[int]) -> tuple[list[tuple[str, ...]], list[int]]:
-    """One bag of each group of copies, told by the five words with the lowest checksums.
+def _numbered(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
+    """All words in order, and each text's distinct words as places in that list."""
+    numbers: dict[str, int] = {}
+    bags = [np.fromiter((numbers.setdefault(w, len(numbers)) for w in words_of(t)), np.int32) for t in texts]
+    words = sorted(numbers)
+    place = np.empty(len(words), np.int32)
+    place[[numbers[w] for w in words]] = np.arange(len(words))
+    return words, [place[bag] for bag in bags]
+
+
+def _without_copies(words: list[str], bags: list[np.ndarray], toxic: list[int]) -> list[int]:
+    """Places of one text of each group of copies, told by their five lowest checksums.
 
     Every word of a text that was copied often would otherwise look like an insult.
     """
-    first = {tuple(nsmallest(5, (crc32(w.encode("utf-8", "replace")) for w in bag))) + (label,): i
-             for i, (bag, label) in reversed(list(enumerate(zip(bags, toxic, strict=True))))}
-    keep = sorted(first.values())
-    return [bags[i] for i in keep], [toxic[i] for i in keep]
+    sums = np.array([crc32(w.encode("utf-8", "replace")) for w in words], np.int64)
+    first: dict[tuple, int] = {}
+    for i, (bag, label) in enumerate(zip(bags, toxic, strict=True)):
+        first.setdefault((label, *np.sort(sums[bag])[:5].tolist()), i)
+    return list(first.values())
 
 
 def _disguised(word: str, rng: np.random.Generator) -> str:
@@ -191,53 +200,48 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 320, rounds: int =
     """Train on labelled texts.
 
     A label belongs to a whole text, so the machine learns which words earn it. Its
-    examples are the words that best tell toxic texts from others, and each toxic text's highest-scoring word, plain and with a character inserted.
-    Counterexamples are words of harmless texts, those that score highest among them. Without texts of both kinds every text scores 0.
+    examples are the words that best tell toxic texts from others, and each toxic text's
+    highest-scoring word, plain and with a character inserted. Counterexamples are words
+    of harmless texts, those that score highest among them. Without texts of both kinds
+    every text scores 0.
     """
-    bags, toxic = _without_copies([tuple(map(intern, words_of(t))) for t in texts], toxic)
-    y = np.asarray(toxic)
+    words, bags = _numbered(texts)
+    kept = _without_copies(words, bags, toxic)
+    bags, y = [bags[i] for i in kept], np.array([toxic[i] for i in kept])
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 0.0, 0.0, -30.0)
-    seen: dict[str, list[int]] = {}
-    for bag, label in zip(bags, toxic, strict=True):
-        for w in bag:
-            seen.setdefault(w, [0, 0])[label] += 1
-    n0, n1 = int((y == 0).sum()), int((y == 1).sum())
-    lift = {w: c[1] * np.log((c[1] + .5) / (n1 + 1) / ((c[0] + .5) / (n0 + 1))) for w, c in seen.items() if c[1]}
-    rng = np.random.default_rng(seed)
-    harmless = sorted(w for w, c in seen.items() if c[0])
-    ranked = sorted(lift, key=lambda w: (-lift[w], w))
-    marks = list(dict.fromkeys(
-        ranked[:landmarks * 2 // 3]
-        + [harmless[i] for i in rng.permutation(len(harmless))[:landmarks // 3]]))
+    n0, n1 = np.zeros(len(words)), np.zeros(len(words))  # harmless and toxic texts with each word
+    for bag, label in zip(bags, y, strict=True):
+        (n1 if label else n0)[bag] += 1
+    all0, all1 = (y == 0).sum() + 1, (y == 1).sum() + 1
+    lift = n1 * np.log((n1 + .5) / all1 / ((n0 + .5) / all0))
+    ranked = np.argsort(-lift, kind="stable")
+    harmless, rng = np.flatnonzero(n0), np.random.default_rng(seed)
+    chosen = np.r_[ranked[:landmarks * 2 // 3], rng.permutation(harmless)[:landmarks // 3]]
+    marks = [words[i] for i in dict.fromkeys(chosen.tolist())]
     table = np.zeros((1 << HASH_BITS, len(marks)), np.float32)
     key, weight = subsequences([_chunks(w)[0] for w in marks])
     np.add.at(table, (key, np.arange(len(marks))[:, None]), weight)
     gram = _similarity(marks, table).astype(float)
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     keep = values > 1e-6 * values.max()
-    whiten = vectors[:, keep] / np.sqrt(values[keep])
-
-    bad = [bag for bag, label in zip(bags, toxic, strict=True) if label]
-    telling = [w for w in ranked
-               if seen[w][1] > max(4, n1 / 100, 10 * (seen[w][0] + .5) / (n0 + 1) * (n1 + 1))]
-    examples = telling * 8 + [max(bag, key=lambda w: (lift[w], w)) for bag in bad if bag]
-    common = sorted(harmless, key=lambda w: (-seen[w][0], w))[:1500]
-    counter = list(dict.fromkeys(common + [harmless[i] for i in rng.permutation(len(harmless))[:4000]]))
+    whiten = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
+
+    bad = [bag for bag, label in zip(bags, y, strict=True) if label and len(bag)]
+    telling = np.flatnonzero(n1 > np.maximum(max(4, all1 / 100), 10 * (n0 + .5) / all0 * all1))
+    counter = np.union1d(harmless[np.argsort(-n0[harmless], kind="stable")[:1500]], rng.permutation(harmless)[:4000])
+    score = lift
     for _ in range(rounds):
+        examples = [words[i] for i in [*np.repeat(telling, 8), *(bag[np.argmax(score[bag])] for bag in bad)]]
         positive = examples + [_disguised(w, rng) for w in examples]
-        words = positive + counter
         target = np.r_[np.ones(len(positive)), -np.ones(len(counter))]
-        v = _svm(_similarity(words, table) @ whiten.astype(np.float32), target, 10.0)
+        v = _svm(_similarity(positive + [words[i] for i in counter], table) @ whiten, target, 10.0)
         model = ToxicityModel((table @ (whiten @ v[:-1])).astype(np.float32), float(v[-1]), 1.0, 0.0)
-        margin = dict(zip(seen, model.margins(list(seen)).tolist(), strict=True))
-        del v, words
-        examples = telling * 8 + [max(bag, key=lambda w: (margin[w], w)) for bag in bad if bag]
-        hard = sorted(harmless, key=lambda w: (-margin[w], w))[:1500]
-        counter = list(dict.fromkeys(counter + hard))
-
-    top = np.array([max((margin[w] for w in bag), default=-5.0) for bag in bags])
-    alone = np.array([margin[w] for w in telling])  # each as a text whose only insult it is
+        score = model.margins(words)
+        counter = np.union1d(counter, harmless[np.argsort(-score[harmless], kind="stable")[:1500]])
+
+    top = np.array([score[bag].max(initial=-5.0) for bag in bags])
+    alone = np.repeat(score[telling], 8)  # texts whose only insult this is
     slope, offset = _line(np.r_[top, alone], np.r_[y, np.ones(len(alone))])
     return ToxicityModel(model.weights, model.bias, float(slope), float(offset))
 
