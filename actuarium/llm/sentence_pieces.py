@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+GROUP = 1000           # texts whose words are held at once
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -151,13 +152,16 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for null and empty texts."""
-        split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = sorted(set().union(*split) - self.known.keys())
-        for at in range(0, len(new), 100_000):
-            self.learn(new[at:at + 100_000])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
+        out = []
+        for first in range(0, len(texts), GROUP):
+            split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[first:first + GROUP]]
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            new = sorted(set().union(*split) - self.known.keys())
+            for at in range(0, len(new), 30_000):
+                self.learn(new[at:at + 30_000])
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some piece ids; bytes that are no character become U+FFFD."""
