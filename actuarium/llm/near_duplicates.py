@@ -30,6 +30,8 @@ BANDS, ROWS = 32, 6   # a pair of similarity 0.8 shares no band once in 16,000 t
 BINS = BANDS * ROWS
 SPLITS = 2              # partners that each band gets in a later round
 MOST_ROUNDS = 8
+BROADCAST_KEYS = 2_000_000  # of 8 bytes each
+NO_ID = (1 << 63) - 1   # stands for a null doc_id in row keys
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -106,8 +108,21 @@ def _features(docs: DataFrame, width: int) -> DataFrame:
         describe, "doc_id long, text_key long, node long, n_shingles long, bands array<long>")
 
 
+def _row_key() -> Column:
+    """A number for a row's doc_id and text; copies of a text under other ids have others."""
+    return F.xxhash64(F.coalesce("doc_id", F.lit(NO_ID)), "text_key")
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is wanted; ``wanted`` is a stored column of numbers of the key's name.
+
+    Up to BROADCAST_KEYS keys are sent to the rows; more are joined by a shuffle.
+    """
+    return rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted, wanted.columns, "left_semi")
+
+
 def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The full shingle set of each text whose text_key is wanted, once per text."""
+    """The full shingle set of the text in each row whose row_key is wanted."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, width) for t in batch["text"].to_pylist()]
@@ -115,7 +130,8 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 [pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key", "left_semi")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    texts = _among(keyed.select("text", _row_key().alias("row_key")), wanted)
     return texts.select("text").distinct().mapInArrow(collect, "node long, shingles array<long>")
 
 
@@ -130,20 +146,26 @@ def _stars(members: DataFrame, turns: list[int]) -> DataFrame:
             for i, mask in enumerate(masks) for end in (F.min, F.max)]
     hubs = F.array_distinct(F.array(*(F.col(f"{end}{i}").bitwiseXOR(mask)
                                       for i, mask in enumerate(masks) for end in ("min", "max"))))
-    several = "root" if "root" in members.columns else "node"
-    crowded = members.groupBy("key").agg(*ends, F.min(several).alias("low"), F.max(several).alias("high")).where("low <> high").select("key", F.explode(hubs).alias("hub")).checkpoint()
+    if "root" in members.columns:
+        buckets = members.groupBy("key").agg(*ends, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    else:
+        buckets = members.groupBy("key").agg(*ends).where("min0 <> max0")
+    crowded = buckets.select("key", F.explode(hubs).alias("hub")).checkpoint()
     return members.join(crowded, "key").where("node <> hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _apart(pairs: DataFrame, rooted: DataFrame) -> DataFrame:
-    """The pairs whose nodes are in different components so far."""
-    one, other = (rooted.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    return pairs.join(one, "a").join(other, "b").where("root_a <> root_b").select("a", "b")
+def _possible(pairs: DataFrame, rooted: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs in different components so far whose sets are of similar enough size."""
+    one, other = (rooted.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"), F.col("n_shingles").alias(f"n_{x}"))
+                  for x in "ab")
+    return (pairs.join(one, "a").join(other, "b").where("root_a <> root_b")
+            .where(100 * F.least("n_a", "n_b") >= least_percent * F.greatest("n_a", "n_b")).select("a", "b"))
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The stored pairs whose full sets are similar enough."""
+    shingles = _among(shingles, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint())
     one, other = (shingles.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(one, "a").join(other, "b").withColumn("shared", shared)
@@ -203,13 +225,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
     ensure_checkpoint_dir(docs.sparkSession)
     features = _features(docs, width).checkpoint()
     classes = features.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"),
-        F.min("bands").alias("bands")).checkpoint()
-    pairs = _stars(classes.select("node", F.explode("bands").alias("key")), [0]).checkpoint()
-    near = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        F.min("doc_id").alias("first_id"), F.min(_row_key()).alias("row_key"),
+        F.min("n_shingles").alias("n_shingles"), F.min("bands").alias("bands")).checkpoint()
+    tried = _stars(classes.select("node", F.explode("bands").alias("key")), [0]).checkpoint()
+    near = tried.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     close = classes.join(near, "node").checkpoint()  # all that a later round can link
-    shingles = _shingles(docs, close.select("text_key"), width).checkpoint()
-    groups = connected(_confirmed(pairs, shingles, least_percent))
+    shingles = _shingles(docs, close.select("row_key"), width).checkpoint()
+    possible = _possible(tried, close.withColumn("root", F.col("node")), least_percent).checkpoint()
+    groups = connected(_confirmed(possible, shingles, least_percent))
 
     buckets = _rooted(close, groups).select("node", "root", F.explode("bands").alias("key"))
     mixed = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -217,8 +240,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
     for turn in range(1, MOST_ROUNDS):
         rooted = _rooted(unsettled, groups)
         members = rooted.select("node", "root", F.explode(_pairs_of_bands(F.col("bands"), turn)).alias("key"))
-        apart = _apart(_stars(members, [2 * turn, 2 * turn + 1]), rooted)
-        more = _confirmed(apart, shingles, least_percent).checkpoint()
+        fresh = _stars(members, [2 * turn, 2 * turn + 1]).join(tried, ["a", "b"], "left_anti")
+        possible = _possible(fresh, rooted, least_percent).checkpoint()
+        more = _confirmed(possible, shingles, least_percent).checkpoint()
+        tried = tried.union(possible)
         if more.isEmpty():
             break
         groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
