@@ -135,23 +135,22 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("text").distinct().mapInArrow(collect, "node long, shingles array<long>")
 
 
-def _stars(members: DataFrame, turns: list[int]) -> DataFrame:
-    """Candidate pairs (a, b): the members (key, node) of each bucket with its hubs.
+def _stars(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Candidate pairs (a, b): the members (key, node, root) of each bucket with its hubs.
 
-    Every turn scrambles the nodes by bucket and takes the lowest and the highest. With
-    a column ``root``, buckets of a single component are left out.
+    The hubs are the lowest and the highest node. In the first turn all buckets order the
+    nodes alike, so that a large group, which shares many buckets, has few hubs. Later
+    turns scramble the nodes by bucket, twice. Members of a hub's component, which ``roots`` (node, root) names, are left out.
     """
-    masks = [F.xxhash64("key", F.lit(turn)) for turn in turns]
-    ends = [end(F.col("node").bitwiseXOR(mask)).alias(f"{end.__name__}{i}")
-            for i, mask in enumerate(masks) for end in (F.min, F.max)]
-    hubs = F.array_distinct(F.array(*(F.col(f"{end}{i}").bitwiseXOR(mask)
-                                      for i, mask in enumerate(masks) for end in ("min", "max"))))
-    if "root" in members.columns:
-        buckets = members.groupBy("key").agg(*ends, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    else:
-        buckets = members.groupBy("key").agg(*ends).where("min0 <> max0")
-    crowded = buckets.select("key", F.explode(hubs).alias("hub")).checkpoint()
-    return members.join(crowded, "key").where("node <> hub").select(
+    masks = [F.xxhash64("key", F.lit(2 * turn + i)) for i in range(2)] if turn else [F.lit(0).cast("long")]
+    ends = {f"{end.__name__}{i}": (end(F.col("node").bitwiseXOR(mask)), mask)
+            for i, mask in enumerate(masks) for end in (F.min, F.max)}
+    hubs = F.array_distinct(F.array(*(F.col(name).bitwiseXOR(mask) for name, (_, mask) in ends.items())))
+    crowded = (members.groupBy("key").agg(*(end.alias(name) for name, (end, _) in ends.items()),
+                                          F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low <> high").select("key", F.explode(hubs).alias("hub"))
+               .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub").checkpoint())
+    return members.join(crowded, "key").where("root <> hub_root").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
@@ -227,7 +226,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
     classes = features.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min(_row_key()).alias("row_key"),
         F.min("n_shingles").alias("n_shingles"), F.min("bands").alias("bands")).checkpoint()
-    tried = _stars(classes.select("node", F.explode("bands").alias("key")), [0]).checkpoint()
+    single = classes.withColumn("root", F.col("node"))
+    tried = _stars(single.select("node", "root", F.explode("bands").alias("key")), single, 0).checkpoint()
     near = tried.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     close = classes.join(near, "node").checkpoint()  # all that a later round can link
     shingles = _shingles(docs, close.select("row_key"), width).checkpoint()
@@ -240,7 +240,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
     for turn in range(1, MOST_ROUNDS):
         rooted = _rooted(unsettled, groups)
         members = rooted.select("node", "root", F.explode(_pairs_of_bands(F.col("bands"), turn)).alias("key"))
-        fresh = _stars(members, [2 * turn, 2 * turn + 1]).join(tried, ["a", "b"], "left_anti")
+        fresh = _stars(members, rooted, turn).join(tried, ["a", "b"], "left_anti")
         possible = _possible(fresh, rooted, least_percent).checkpoint()
         more = _confirmed(possible, shingles, least_percent).checkpoint()
         tried = tried.union(possible)
