@@ -30,11 +30,9 @@ URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
     ("net", "/es/", "block"), ("net", "/fr/", "block"),
 ]
-# Hosts that are blocked where no rule decides.
-BLOCKED_HOSTS = [
-    "adult-x.example.com", "ads-track.example.com", "casino-win.example.net", "cheap-pills.example.net",
-    "free-bets.example.net", "spam-farm.example.org",
-]
+# Unwanted sites, blocked under every top-level domain in use where no rule decides.
+BLOCKED_SITES = ["adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+BLOCKED_HOSTS = [f"{site}.example.{domain}" for site in BLOCKED_SITES for domain in ("com", "net", "org")]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from actuarium.llm import top_k, url_filter
+from actuarium.llm import jobs, top_k, url_filter
 
 
 def test_top_k_equals_brute_force(spark):
@@ -35,3 +35,15 @@ def test_longest_entry_decides(spark):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] * 2, "page_id long, url string")
     found = url_filter.judge_urls(pages, listed).orderBy("page_id").collect()
     assert [(r.entry, r.verdict) for r in found] == [v for v in urls.values() for _ in range(2)]
+
+
+def test_unwanted_sites_are_blocked_under_every_domain(spark, scratch):
+    # Made-up pages, none of which a rule decides.
+    urls = {
+        "http://adult-x.example.net/de/1": "block", "http://m.casino-win.example.org/": "block",
+        "http://ads-track.example.org/en/2": "block", "http://spam-farm.example.com": "block",
+        "http://cheap-pills.example.net/de/": "block", "http://fine.example.org/en/": "allow",
+    }
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    found = jobs.url_verdicts(spark, scratch).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in found] == [(None, v) for v in urls.values()]
