@@ -102,7 +102,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_00
 
     All of ``docs`` count for the corpus. Trusted texts are those whose doc_id is in
     ``trusted``; of more than ``max_trusted`` ids, those with the lowest hash are taken,
-    which keeps the broadcast small. Each count starts from one half.
+    which keeps the broadcast small. Each count starts from one half. If no text is
+    trusted, there is nothing to resemble and all ratios are 0.
     """
     ids = (trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
            .orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted))
@@ -117,7 +118,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_00
     share = [f"ln((x.{n} + 0.5) / (total.{n} + {BUCKETS / 2}))" for n in ("n_trusted", "n")]
     return (filled.agg(rows.alias("rows"), F.struct(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
                        .alias("total"))
-            .select(F.expr(f"transform(rows, x -> {share[0]} - {share[1]})").alias("weights")))
+            .select(F.expr(f"transform(rows, x -> if(total.n_trusted = 0, 0D, {share[0]} - {share[1]}))").alias("weights")))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -126,7 +127,8 @@ def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE)
     ``score`` is the text's log-likelihood ratio per n-gram; ``kept`` is true for texts
     that pass the plain rules and score at least ``least_score``. A null or empty text
     has no words, fails and scores 0. Repeated rows get the same verdict. Columns of
-    these names in the input are replaced. Without trusted ids all texts score about 0.
+    these names in the input are replaced. Without trusted texts all score 0, and the plain
+    rules alone decide.
     """
     def total(t: Column) -> Column:
         weighed = F.transform(t, lambda w, i: F.get("_weights", bucket(w)) + F.get("_weights", bucket(w, F.get(t, i + 1))))

@@ -86,6 +86,14 @@ def test_quality_counts_and_verdicts(spark):
     assert all(r.kept for r in found[12:72] if r.n_words >= 50 and 2 * r.n_repeat_words <= r.n_words)
 
 
+@pytest.mark.parametrize("trusted", ["doc_id < 0", "doc_id = 0"])
+def test_quality_without_trusted_texts_leaves_the_plain_rules(spark, trusted):
+    docs = frame(spark, ["", *texts(400)])  # far more n-grams than buckets
+    found = quality.judge(docs, docs.where(trusted).select("doc_id")).collect()
+    assert {r.score for r in found} == {0.0} and all(r.kept != r.base_failed for r in found)
+    assert sum(r.kept for r in found) > 200
+
+
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
