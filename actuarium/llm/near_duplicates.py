@@ -9,14 +9,18 @@ A bucket offers only stars: its members against a few hubs, so the number of pai
 with the members, not with their square. Pairs are confirmed on the full sets and joined
 into components. A star misses members that are near each other but not near a hub; so
 buckets that still hold several components offer stars with other hubs, also split by
-pairs of bands, which keeps only closer classes together, until a round links
-nothing more.
+pairs of bands, which keeps only closer classes together, as long as that links many.
+
+What is left in buckets of several components is settled exactly: two sets that overlap
+enough share one of their rarest shingles, so all pairs of different components that do
+are tested. Every near pair that shares a bucket thus ends in one component.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,9 @@ from actuarium.session import ensure_checkpoint_dir
 BANDS, ROWS = 32, 6   # a pair of similarity 0.8 shares no band once in 16,000 times
 BINS = BANDS * ROWS
 SPLITS = 2              # partners that each band gets in a later round
-MOST_ROUNDS = 8
+WORTHWHILE = 100        # a round of stars that links less than one class in so many is the last
+COUNTERS = 1 << 20      # for how often shingles occur; shingles that share one count as equally rare
+SIZE_STEP = 1.03        # from one size class to the next
 BROADCAST_KEYS = 2_000_000  # of 8 bytes each
 NO_ID = (1 << 63) - 1   # stands for a null doc_id in row keys
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -201,7 +207,7 @@ def _pairs_of_bands(bands: Column, turn: int) -> Column:
         return F.concat(F.slice(bands, step + 1, BANDS - step), F.slice(bands, 1, step))
 
     return F.flatten(F.array(bands, *(F.zip_with(bands, turned(step), lambda x, y: F.xxhash64(x, y))
-                               for step in range(1 + SPLITS * turn, 1 + SPLITS * (turn + 1)))))
+                               for step in (1 + i % (BANDS - 1) for i in range(SPLITS * turn, SPLITS * (turn + 1))))))
 
 
 def _rooted(classes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -209,6 +215,83 @@ def _rooted(classes: DataFrame, groups: DataFrame) -> DataFrame:
     return classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _unsettled(close: DataFrame, groups: DataFrame) -> DataFrame:
+    """The classes in buckets that hold several components."""
+    buckets = _rooted(close, groups).select("node", "root", F.explode("bands").alias("key"))
+    mixed = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return close.join(buckets.join(mixed, "key").select("node").distinct(), "node", "left_semi").checkpoint()
+
+
+def rare_keys(shingles: np.ndarray, often: np.ndarray, least_percent: int) -> np.ndarray:
+    """Keys of a non-empty set, one of which it shares with every set that is near it.
+
+    Sets of sizes n and m that are near each other share at least s = p (n + m) / (100 + p)
+    shingles. With all shingles in one order, the first n - s + 1 of one and m - s + 1 of
+    the other have one in common. The rarest come first, by the counters ``often``; those
+    that occur once are no keys. Each class of partners' sizes has keys of its own.
+    """
+    n, share = len(shingles), least_percent / (100 + least_percent)
+    seen = often[shingles % np.uint64(COUNTERS)]
+    order = np.lexsort((shingles, seen))
+    ranked, once = shingles[order], np.count_nonzero(seen == 1)
+
+    def size_class(size: float) -> int:
+        return int(np.log(size) / np.log(SIZE_STEP))
+
+    own, keys = size_class(n), []
+    for other in range(size_class(max(1, n * least_percent / 100)) - 1, size_class(n * 100 / least_percent) + 2):
+        smallest = max(1, SIZE_STEP ** other - 1e-6)
+        first = n - int(np.ceil(share * (n + smallest) - 1e-6)) + 1
+        if first > once:
+            pair = np.array([min(own, other) + 2 << 32 | max(own, other) + 2], np.uint64)
+            keys.append(_mixed(ranked[once:first] + pair * _ODD))
+    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """1,024 bits, each whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their bits differ.
+    """
+    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _sharing_rare(sets: DataFrame, roots: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in ``roots`` that share a rare key.
+
+    Only pairs whose parities prove that they are not near each other are left out.
+    ``sets`` has each node's shingles. In every bucket the members outside its most
+    frequent component meet all others, so that a large component never meets itself.
+    """
+    counted = sets.select(F.explode("shingles").alias("s")).groupBy(
+        F.col("s").bitwiseAND(COUNTERS - 1).alias("counter")).count().toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[counted["counter"].to_numpy()] = counted["count"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(often)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.array(s, np.int64).view(np.uint64) for s in batch["shingles"].to_pylist()]
+            keys = [rare_keys(s, shared.value, least_percent) for s in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.array(keys, pa.list_(pa.int64())), pa.array(map(parities, found), pa.list_(pa.int64()))],
+                names=["node", "keys", "bits"])
+
+    members = (sets.mapInArrow(describe, "node long, keys array<long>, bits array<long>")
+               .join(roots.select("node", "root", "n_shingles"), "node")
+               .select("node", "root", "n_shingles", "bits", F.explode("keys").alias("key")).checkpoint())
+    sizes = members.groupBy("key", "root").count()
+    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n")).where("n > 1")
+    members = members.join(mixed.select("key", "main"), "key").checkpoint()
+    fewer = members.where("root <> main").select(
+        "key", *(F.col(c).alias(f"{c}_one") for c in ("node", "root", "n_shingles", "bits")))
+    unlike = F.aggregate(F.zip_with("bits", "bits_one", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = (100 + least_percent) * unlike <= (100 - least_percent) * (F.col("n_shingles") + F.col("n_shingles_one"))
+    return members.join(fewer, "key").where("root <> root_one").where(near).select(
+        F.least("node", "node_one").alias("a"), F.greatest("node", "node_one").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose texts are near copies.
 
@@ -234,19 +317,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
     possible = _possible(tried, close.withColumn("root", F.col("node")), least_percent).checkpoint()
     groups = connected(_confirmed(possible, shingles, least_percent))
 
-    buckets = _rooted(close, groups).select("node", "root", F.explode("bands").alias("key"))
-    mixed = buckets.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    unsettled = close.join(buckets.join(mixed, "key").select("node").distinct(), "node", "left_semi").checkpoint()
-    for turn in range(1, MOST_ROUNDS):
+    def link(fresh: DataFrame, rooted: DataFrame) -> int:
+        """Test pairs that were not tried yet, join the components of near ones, and count these."""
+        nonlocal groups, tried
+        possible = _possible(fresh.join(tried, ["a", "b"], "left_anti"), rooted, least_percent).checkpoint()
+        more = _confirmed(possible, shingles, least_percent).checkpoint()
+        tried, found = tried.union(possible), more.count()
+        if found:
+            groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        return found
+
+    unsettled = _unsettled(close, groups)
+    least = unsettled.count() / WORTHWHILE
+    for turn in count(1):
         rooted = _rooted(unsettled, groups)
         members = rooted.select("node", "root", F.explode(_pairs_of_bands(F.col("bands"), turn)).alias("key"))
-        fresh = _stars(members, rooted, turn).join(tried, ["a", "b"], "left_anti")
-        possible = _possible(fresh, rooted, least_percent).checkpoint()
-        more = _confirmed(possible, shingles, least_percent).checkpoint()
-        tried = tried.union(possible)
-        if more.isEmpty():
+        if link(_stars(members, rooted, turn), rooted) <= least:
             break
-        groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    rooted = _rooted(_unsettled(close, groups), groups).checkpoint()
+    link(_sharing_rare(_among(shingles, rooted.select("node")), rooted, least_percent), rooted)
 
     rooted = _rooted(close, groups).select("node", "first_id", "root")
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

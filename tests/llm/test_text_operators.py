@@ -185,6 +185,18 @@ def test_near_duplicates_form_exact_components(spark):
     assert stay.columns == ["doc_id", "text", "kept"] and {r.doc_id for r in stay.collect()} == {find(i) for i in range(len(rows))}
 
 
+def test_near_copies_among_form_letters_that_no_star_offers(spark, monkeypatch):
+    # Made-up letters: 79 percent alike, each with one copy that is 81 percent alike. Only the first stars offer pairs.
+    stars = near_duplicates._stars
+    monkeypatch.setattr(near_duplicates, "_stars", lambda m, r, turn: stars(m, r, turn).where(F.lit(turn == 0)))
+    form, rows = [f"form{i}" for i in range(120)], []
+    for i in range(100):
+        own = [f"own{i}x{j}" for j in range(30)]
+        rows += [" ".join(form + own[:16]), " ".join(form + own[14:])]
+    found = near_duplicates.near_duplicates(frame(spark, rows), width=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(200)}
+
+
 def test_sentence_pieces_equal_the_library_and_decode_back(spark):
     rng = random.Random(6)
     rows = ODD + ["\x00a", "<s> <0x41>", "日本語 ñandú"] + ["".join(rng.choice("ab ethrinTHE  \n.,é日😀s") for _ in range(50)) for _ in range(300)]
