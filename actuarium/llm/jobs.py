@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actuarium.llm import (
+    fingerprints,
     licenses,
     near_duplicates,
     packing,
     personal_data,
     quality,
+    resampling,
     sentence_pieces,
     top_k,
     toxicity,
     url_filter,
+    whitening,
 )
 
 # Host and path rules: the longest that fits a URL decides.
@@ -112,3 +115,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "host string, path string, verdict string, priority int")
     return url_filter.judge_urls(table(spark, data_dir, "pages"), listed).select(
         "page_id", "host", "path", F.when(F.col("priority") == 1, F.col("entry")).alias("rule"), "verdict")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    found = fingerprints.compare_with_next(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next",
+        fingerprints.distinct_shingles(F.col("fingerprint")).alias("distinct_shingles"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five percent of the documents, drawn by their likeness to the benchmark's texts."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 leading components, whitened."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
