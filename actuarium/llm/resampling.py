@@ -25,6 +25,7 @@ from actuarium.session import ensure_checkpoint_dir
 
 BUCKETS = 10_000
 RUN = 3               # words in the longest feature
+BLOCK = 200           # texts whose features are held at once
 LAST_ID = (1 << 63) - 1  # stands for a null id
 # Upper case to lower case; every other ASCII character that is no digit or letter parts words.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -87,11 +88,17 @@ def feature_buckets(texts: list[str | None], buckets: int = BUCKETS) -> tuple[np
     return np.concatenate(owners), np.concatenate(runs) % np.uint32(buckets), np.array(counts, np.int64)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK):
+            yield batch.slice(at, BLOCK)
+
+
 def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in _blocks(batches):
             total += np.bincount(feature_buckets(batch["text"].to_pylist(), buckets)[1], minlength=buckets)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
@@ -113,7 +120,7 @@ def weigh(docs: DataFrame, gain: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(gain)
 
     def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             owner, bucket, words = feature_buckets(batch["text"].to_pylist(), len(shared.value))
             n = np.bincount(owner, minlength=batch.num_rows)
             weight = np.zeros(batch.num_rows, np.int64)
