@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actuarium.operators import accruals, exposure, lifecycle, quality, staging, triangles
+from actuarium.operators import (
+    accruals,
+    claims_review,
+    exposure,
+    lifecycle,
+    quality,
+    reserve_risk,
+    staging,
+    triangles,
+)
 from actuarium.operators import chain_ladder as cl
 from actuarium.operators import enrich
 from actuarium.plans import marts
@@ -247,6 +256,40 @@ def triangle_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.triangle_completion(tri, cl.average_ldf(cl.link_ratios(tri)))
 
 
+# Reserve risk and reviews
+
+
+def reserve_standard_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outstanding development per accident year with its standard error."""
+    return reserve_risk.reserve_standard_error(_stored_triangle(spark, data_dir))
+
+
+def bornhuetter_ferguson_ultimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ultimate loss per accident year, the part still to come expected from premium."""
+    tri = _stored_triangle(spark, data_dir)
+    return reserve_risk.bornhuetter_ferguson(tri, marts.documented_factors(tri),
+                                             enrich.premium_by_year(_t(spark, data_dir).exposure))
+
+
+def ultimate_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ultimate losses as each past year-end would have estimated them."""
+    t = _t(spark, data_dir)
+    return reserve_risk.ultimate_loss_backtest(materialize(
+        reserve_risk.triangles_as_known(t.claims, t.payments, t.reserves, t.calendar)))
+
+
+def case_reserve_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case reserves at past year-ends against what the claims have cost since."""
+    t = _t(spark, data_dir)
+    return claims_review.case_reserve_runoff(t.claims, t.payments, t.reserves)
+
+
+def policyholder_loss_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium, claims and losses per policyholder and year."""
+    t = _t(spark, data_dir)
+    return claims_review.policyholder_loss_run(t.policy, t.exposure, t.claims, t.payments, t.reserves)
+
+
 # Exposure and frequency
 
 
@@ -327,6 +370,12 @@ def handler_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.handler_monthly_activity(_t(spark, data_dir).transactions)
 
 
+def open_claim_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly roll-forward of open claims by loss type."""
+    t = _t(spark, data_dir)
+    return lifecycle.open_claim_inventory(t.transactions, t.claims, t.calendar)
+
+
 # Data-quality checks with their standard parameters
 
 
