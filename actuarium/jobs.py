@@ -455,10 +455,21 @@ def source_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All declared checks over every layer, with layer, severity and status."""
-    from actuarium.plans.checks import quality_report as report
+    """All declared checks over every layer; the marts are published only without an error."""
+    from actuarium.plans import refresh
+    from actuarium.plans.checks import LAYERS
+    from actuarium.session import job_dir
+
+    return refresh.checked_refresh(spark, data_dir, job_dir(spark, data_dir, "checked_marts"), tuple(LAYERS))
+
+
+def quality_report_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failing checks that keep new marts from being published; none if they were."""
+    from actuarium.plans import refresh
+    from actuarium.session import job_dir
 
-    return report(_t(spark, data_dir))
+    report = refresh.checked_refresh(spark, data_dir, job_dir(spark, data_dir, "marts"))
+    return report.where("status = 'error'").select("table_name", "column_name", "check_type", "failures")
 
 
 def reserving_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,6 +480,35 @@ def reserving_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.reserving_full_refresh(spark, data_dir, job_dir(spark, data_dir, "marts"))
 
 
+def reserving_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every layer from named sources and publish it by name; rows per relation."""
+    from actuarium.plans import catalog
+    from actuarium.session import job_dir
+
+    root = job_dir(spark, data_dir, "catalog")
+    folder = root.rsplit("/", 2)[1]
+    catalog.register_sources(spark, data_dir, f"sources_{folder}")
+    return catalog.build_catalog(spark, f"sources_{folder}", f"marts_{folder}", root)
+
+
+def source_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean sources and set failing rows aside; one row per row set aside."""
+    from actuarium.plans import quarantine
+    from actuarium.session import job_dir
+
+    return quarantine.source_quarantine(spark, data_dir, job_dir(spark, data_dir, "quarantine"))
+
+
+def triangle_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored triangle of the delivered payments with the incoming batch; changed cells."""
+    from actuarium.plans import restatement
+    from actuarium.session import job_dir
+
+    t, root = _t(spark, data_dir), job_dir(spark, data_dir, "restatement")
+    restatement.store_triangle(t, root)
+    return restatement.restate_triangle(spark, t, t.payments_incoming, root)
+
+
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six marts as headed CSV folders; rows written per mart."""
     from actuarium.plans import refresh

@@ -77,7 +77,7 @@ class Check:
     kind is one of not_null, unique, unique_combination, accepted_values,
     relationship, expression, non_negative, date_order. ``args`` holds the
     kind's parameters: values for accepted_values, (parent table, parent column)
-    for relationship, a SQL predicate for expression, the later column for
+    for relationship, a SQL predicate for expression, the earlier column for
     date_order, the key columns for unique_combination.
     """
 
@@ -92,18 +92,16 @@ def _row_failure(check: Check) -> Column:
     c = F.col(check.column)
     if check.kind == "not_null":
         return c.isNull()
-    if check.kind == "accepted_values":
-        return c.isNotNull() & ~c.isin(*check.args)
     if check.kind == "non_negative":
         return F.coalesce(c < 0, F.lit(False))
     if check.kind == "expression":
         return F.coalesce(~F.expr(check.args[0]), F.lit(False))
     if check.kind == "date_order":
-        return F.coalesce(c > F.col(check.args[0]), F.lit(False))
+        return F.coalesce(F.col(check.args[0]) > c, F.lit(False))
     raise ValueError(check.kind)
 
 
-ROW_KINDS = {"not_null", "accepted_values", "non_negative", "expression", "date_order"}
+ROW_KINDS = {"not_null", "non_negative", "expression", "date_order"}
 
 
 def _failure_counts(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
@@ -113,6 +111,9 @@ def _failure_counts(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     elif check.kind == "unique_combination":
         n = check_unique_combination(df, list(check.args)).agg(
             F.count(F.lit(1)).alias("failures"))
+    elif check.kind == "accepted_values":
+        n = check_accepted_values(df, check.column, check.args).agg(
+            F.count(F.lit(1)).alias("failures"))
     elif check.kind == "relationship":
         parent, pcol = check.args
         n = check_relationship(df, check.column, tables[parent], pcol).agg(
@@ -124,7 +125,7 @@ def _failure_counts(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
 
 def run_checks(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """One verdict per check: table_name, column_name, check_type, severity,
-    failures and status (pass, warn or error)."""
+    failures (rows that the check of that kind returns) and status (pass, warn or error)."""
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Check]]] = {}
     for i, ch in enumerate(checks):

@@ -8,12 +8,13 @@ intermediate relations and 24 on marts; 8 of them are warnings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from actuarium.operators import enrich, staging, triangles
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
+
+from actuarium.operators import enrich, staging
 from actuarium.operators.quality import ERROR, WARN, Check, run_checks
-from actuarium.plans import marts
 from actuarium.plans.tables import Tables
 
 # Accepted values of the coded columns.
@@ -32,7 +33,7 @@ def _unique(table: str, *cols: str) -> list[Check]:
 
 
 def _combo(table: str, *cols: str) -> Check:
-    return Check(table, ",".join(cols), "unique_combination", ERROR, tuple(cols))
+    return Check(table, "+".join(cols), "unique_combination", ERROR, tuple(cols))
 
 
 def _nonneg(table: str, col: str, severity: str = ERROR) -> Check:
@@ -65,96 +66,96 @@ SOURCE_CHECKS: list[Check] = [
 ]
 
 STAGING_CHECKS: list[Check] = [
-    *_not_null("stg_policy", "policy_number", "inception_date", "policy_holder_id",
+    *_not_null("stage_policy", "policy_number", "inception_date", "policy_holder_id",
                "premium_amount", "region", "expiration_date", "policy_key"),
-    *_unique("stg_policy", "policy_number", "policy_key"),
-    _accepted("stg_policy", "region", REGIONS),
-    _nonneg("stg_policy", "premium_amount", WARN),
-    Check("stg_policy", "expiration_date", "expression", ERROR,
+    *_unique("stage_policy", "policy_number", "policy_key"),
+    _accepted("stage_policy", "region", REGIONS),
+    _nonneg("stage_policy", "premium_amount", WARN),
+    Check("stage_policy", "expiration_date", "expression", ERROR,
           ("expiration_date > inception_date",)),
-    *_not_null("stg_claims", "claim_id", "policy_number", "accident_date", "reported_date",
+    *_not_null("stage_claims", "claim_id", "policy_number", "accident_date", "reported_date",
                "loss_type", "claimant_age", "claim_key"),
-    *_unique("stg_claims", "claim_id", "claim_key"),
-    _accepted("stg_claims", "loss_type", LOSS_TYPES),
-    Check("stg_claims", "accident_date", "date_order", ERROR, ("reported_date",)),
-    *_not_null("stg_payments", "payment_id", "claim_id", "payment_date", "payment_amount"),
-    *_unique("stg_payments", "payment_id"),
-    *_not_null("stg_reserve_snapshot", "claim_id", "valuation_date", "case_reserve_amount",
+    *_unique("stage_claims", "claim_id", "claim_key"),
+    _accepted("stage_claims", "loss_type", LOSS_TYPES),
+    Check("stage_claims", "reported_date", "date_order", ERROR, ("accident_date",)),
+    *_not_null("stage_payments", "payment_id", "claim_id", "payment_date", "payment_amount"),
+    *_unique("stage_payments", "payment_id"),
+    *_not_null("stage_reserves", "claim_id", "valuation_date", "case_reserve_amount",
                "expense_reserve_amount"),
-    _combo("stg_reserve_snapshot", "claim_id", "valuation_date"),
-    _nonneg("stg_reserve_snapshot", "case_reserve_amount", WARN),
-    *_not_null("stg_exposure", "policy_number", "inception_date", "premium_amount",
+    _combo("stage_reserves", "claim_id", "valuation_date"),
+    _nonneg("stage_reserves", "case_reserve_amount", WARN),
+    *_not_null("stage_exposure", "policy_number", "inception_date", "premium_amount",
                "expiration_date", "date_month", "earned_exposure", "earned_premium"),
-    _combo("stg_exposure", "policy_number", "date_month"),
-    _nonneg("stg_exposure", "earned_exposure", WARN),
-    *_not_null("stg_calendar", "date_month", "is_covid_wave", "is_covid_lockdown",
+    _combo("stage_exposure", "policy_number", "date_month"),
+    _nonneg("stage_exposure", "earned_exposure", WARN),
+    *_not_null("stage_calendar", "date_month", "is_covid_wave", "is_covid_lockdown",
                "is_weather_event", "macro_inflation_factor", "travel_boom"),
-    *_unique("stg_calendar", "date_month"),
-    *[_accepted("stg_calendar", f, (True, False))
+    *_unique("stage_calendar", "date_month"),
+    *[_accepted("stage_calendar", f, (True, False))
       for f in ("is_covid_wave", "is_covid_lockdown", "is_weather_event", "travel_boom")],
-    *_not_null("stg_transactions", "transaction_id", "claim_id", "event_type",
+    *_not_null("stage_transactions", "transaction_id", "claim_id", "event_type",
                "event_timestamp", "handler_id", "auto_or_manual"),
-    *_unique("stg_transactions", "transaction_id"),
-    _accepted("stg_transactions", "event_type", EVENT_TYPES),
-    _accepted("stg_transactions", "auto_or_manual", HANDLING_MODES),
+    *_unique("stage_transactions", "transaction_id"),
+    _accepted("stage_transactions", "event_type", EVENT_TYPES),
+    _accepted("stage_transactions", "auto_or_manual", HANDLING_MODES),
 ]
 
 INTERMEDIATE_CHECKS: list[Check] = [
-    *_not_null("int_claim_base", "claim_id", "policy_number", "accident_date", "reported_date"),
-    *_unique("int_claim_base", "claim_id"),
-    _accepted("int_claim_base", "loss_type", LOSS_TYPES),
-    _accepted("int_claim_base", "region", REGIONS),
-    Check("int_claim_base", "accident_date", "date_order", ERROR, ("reported_date",)),
-    *_not_null("int_payments_enriched", "payment_id", "claim_id", "payment_date",
+    *_not_null("claim_base", "claim_id", "policy_number", "accident_date", "reported_date"),
+    *_unique("claim_base", "claim_id"),
+    _accepted("claim_base", "loss_type", LOSS_TYPES),
+    _accepted("claim_base", "region", REGIONS),
+    Check("claim_base", "reported_date", "date_order", ERROR, ("accident_date",)),
+    *_not_null("payments_enriched", "payment_id", "claim_id", "payment_date",
                "payment_amount"),
-    *_unique("int_payments_enriched", "payment_id"),
-    _rel("int_payments_enriched", "claim_id", "int_claim_base", "claim_id"),
-    _nonneg("int_payments_enriched", "payment_amount", WARN),
-    _nonneg("int_payments_enriched", "payment_amount_inflated", WARN),
-    *_not_null("int_claim_monthly_paid", "claim_id", "valuation_month"),
-    _combo("int_claim_monthly_paid", "claim_id", "valuation_month"),
-    _rel("int_claim_monthly_paid", "claim_id", "int_claim_base", "claim_id"),
-    _nonneg("int_claim_monthly_paid", "paid_in_month", WARN),
-    _nonneg("int_claim_monthly_paid", "paid_to_date", WARN),
-    *_not_null("int_dev_month", "claim_id", "valuation_month"),
-    _combo("int_dev_month", "claim_id", "valuation_month"),
-    _rel("int_dev_month", "claim_id", "int_claim_base", "claim_id"),
-    _nonneg("int_dev_month", "development_month"),
-    _nonneg("int_dev_month", "development_quarter"),
-    *_not_null("int_reserve_snapshot_enriched", "claim_id", "valuation_month"),
-    _combo("int_reserve_snapshot_enriched", "claim_id", "valuation_month"),
-    _rel("int_reserve_snapshot_enriched", "claim_id", "int_claim_base", "claim_id"),
-    _nonneg("int_reserve_snapshot_enriched", "case_reserve_amount"),
-    _nonneg("int_reserve_snapshot_enriched", "expense_reserve_amount"),
-    *_not_null("int_exposure_summary", "accident_year", "region"),
-    _combo("int_exposure_summary", "accident_year", "region"),
-    _accepted("int_exposure_summary", "region", REGIONS),
-    _nonneg("int_exposure_summary", "earned_exposure"),
-    _nonneg("int_exposure_summary", "earned_premium"),
+    *_unique("payments_enriched", "payment_id"),
+    _rel("payments_enriched", "claim_id", "claim_base", "claim_id"),
+    _nonneg("payments_enriched", "payment_amount", WARN),
+    _nonneg("payments_enriched", "payment_amount_inflated", WARN),
+    *_not_null("claim_monthly_paid", "claim_id", "valuation_month"),
+    _combo("claim_monthly_paid", "claim_id", "valuation_month"),
+    _rel("claim_monthly_paid", "claim_id", "claim_base", "claim_id"),
+    _nonneg("claim_monthly_paid", "paid_in_month", WARN),
+    _nonneg("claim_monthly_paid", "paid_to_date", WARN),
+    *_not_null("development_age", "claim_id", "valuation_month"),
+    _combo("development_age", "claim_id", "valuation_month"),
+    _rel("development_age", "claim_id", "claim_base", "claim_id"),
+    _nonneg("development_age", "development_month"),
+    _nonneg("development_age", "development_quarter"),
+    *_not_null("reserves_enriched", "claim_id", "valuation_month"),
+    _combo("reserves_enriched", "claim_id", "valuation_month"),
+    _rel("reserves_enriched", "claim_id", "claim_base", "claim_id"),
+    _nonneg("reserves_enriched", "case_reserve_amount"),
+    _nonneg("reserves_enriched", "expense_reserve_amount"),
+    *_not_null("exposure_summary", "accident_year", "region"),
+    _combo("exposure_summary", "accident_year", "region"),
+    _accepted("exposure_summary", "region", REGIONS),
+    _nonneg("exposure_summary", "earned_exposure"),
+    _nonneg("exposure_summary", "earned_premium"),
 ]
 
 MART_CHECKS: list[Check] = [
-    *_not_null("mart_paid_triangle", "accident_year"),
-    _combo("mart_paid_triangle", "accident_year", "dev_month"),
-    _nonneg("mart_paid_triangle", "dev_month"),
-    _nonneg("mart_paid_triangle", "paid_to_date", WARN),
-    *_not_null("mart_incurred_triangle", "accident_year", "dev_year"),
-    _combo("mart_incurred_triangle", "accident_year", "dev_year"),
-    _nonneg("mart_incurred_triangle", "incurred_amount"),
-    _nonneg("mart_incurred_triangle", "reserve_amount"),
-    *_not_null("mart_ldf", "dev_year_from"),
-    _combo("mart_ldf", "dev_year_from", "dev_year_to"),
-    _nonneg("mart_ldf", "ldf"),
-    _nonneg("mart_ldf", "cumulative_ldf"),
-    *_not_null("mart_ultimate_loss", "accident_year"),
-    *_unique("mart_ultimate_loss", "accident_year"),
-    _nonneg("mart_ultimate_loss", "ultimate_loss"),
-    *_not_null("mart_loss_ratio_by_ay", "accident_year", "valuation_year"),
-    _combo("mart_loss_ratio_by_ay", "accident_year", "valuation_year"),
-    _nonneg("mart_loss_ratio_by_ay", "loss_ratio"),
-    *_not_null("mart_exposure_alignment", "accident_year", "region"),
-    _combo("mart_exposure_alignment", "accident_year", "region"),
-    _nonneg("mart_exposure_alignment", "loss_ratio"),
+    *_not_null("paid_triangle", "accident_year"),
+    _combo("paid_triangle", "accident_year", "dev_month"),
+    _nonneg("paid_triangle", "dev_month"),
+    _nonneg("paid_triangle", "paid_to_date", WARN),
+    *_not_null("incurred_triangle", "accident_year", "dev_year"),
+    _combo("incurred_triangle", "accident_year", "dev_year"),
+    _nonneg("incurred_triangle", "incurred_amount"),
+    _nonneg("incurred_triangle", "reserve_amount"),
+    *_not_null("cumulative_ldf", "dev_year_from"),
+    _combo("cumulative_ldf", "dev_year_from", "dev_year_to"),
+    _nonneg("cumulative_ldf", "ldf"),
+    _nonneg("cumulative_ldf", "cumulative_ldf"),
+    *_not_null("ultimate_loss", "accident_year"),
+    *_unique("ultimate_loss", "accident_year"),
+    _nonneg("ultimate_loss", "ultimate_loss"),
+    *_not_null("loss_ratio_by_ay", "accident_year", "valuation_year"),
+    _combo("loss_ratio_by_ay", "accident_year", "valuation_year"),
+    _nonneg("loss_ratio_by_ay", "loss_ratio"),
+    *_not_null("exposure_alignment", "accident_year", "region"),
+    _combo("exposure_alignment", "accident_year", "region"),
+    _nonneg("exposure_alignment", "loss_ratio"),
 ]
 
 LAYERS = {
@@ -173,33 +174,28 @@ def source_tables(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def layer_tables(t: Tables) -> dict[str, DataFrame]:
-    """Every relation a declared check reads, as lazy DataFrames."""
-    tri = marts.incurred_triangle(t)
-    built = marts.marts_from_triangle(t, tri)
-    dev = enrich.development_age(t.claims, t.payments, t.calendar)
+def staging_tables(t: Tables) -> dict[str, DataFrame]:
+    """The typed source tables."""
+    return {
+        "stage_policy": staging.stage_policy(t.policy),
+        "stage_claims": staging.stage_claims(t.claims),
+        "stage_payments": staging.stage_payments(t.payments),
+        "stage_reserves": staging.stage_reserves(t.reserves),
+        "stage_exposure": staging.stage_exposure(t.exposure),
+        "stage_calendar": staging.stage_calendar(t.calendar),
+        "stage_transactions": staging.stage_transactions(t.transactions),
+    }
+
+
+def intermediate_tables(t: Tables) -> dict[str, DataFrame]:
+    """The enriched tables between the sources and the marts."""
     return {
-        **source_tables(t),
-        "stg_policy": staging.stage_policy(t.policy),
-        "stg_claims": staging.stage_claims(t.claims),
-        "stg_payments": staging.stage_payments(t.payments),
-        "stg_reserve_snapshot": staging.stage_reserves(t.reserves),
-        "stg_exposure": staging.stage_exposure(t.exposure),
-        "stg_calendar": staging.stage_calendar(t.calendar),
-        "stg_transactions": staging.stage_transactions(t.transactions),
-        "int_claim_base": enrich.claim_base(t.claims, t.policy, t.calendar),
-        "int_payments_enriched": enrich.payments_enriched(t.payments, t.claims, t.calendar),
-        "int_dev_month": dev,
-        "int_claim_monthly_paid": dev.select("claim_id", "accident_year", "accident_month",
-                                             "valuation_month", "paid_in_month", "paid_to_date"),
-        "int_reserve_snapshot_enriched": enrich.reserves_enriched(t.reserves, t.claims),
-        "int_exposure_summary": enrich.exposure_summary(t.exposure, t.policy),
-        "mart_paid_triangle": triangles.paid_triangle(t.claims, t.payments, t.calendar),
-        "mart_incurred_triangle": tri,
-        "mart_ldf": built["cumulative_ldf"],
-        "mart_ultimate_loss": built["ultimate_loss"],
-        "mart_loss_ratio_by_ay": built["loss_ratio_by_ay"],
-        "mart_exposure_alignment": built["exposure_alignment"],
+        "claim_base": enrich.claim_base(t.claims, t.policy, t.calendar),
+        "payments_enriched": enrich.payments_enriched(t.payments, t.claims, t.calendar),
+        "claim_monthly_paid": enrich.claim_monthly_paid(t.claims, t.payments, t.calendar),
+        "development_age": enrich.development_age(t.claims, t.payments, t.calendar),
+        "reserves_enriched": enrich.reserves_enriched(t.reserves, t.claims),
+        "exposure_summary": enrich.exposure_summary(t.exposure, t.policy),
     }
 
 
@@ -209,13 +205,22 @@ def source_report(t: Tables) -> DataFrame:
         "table_name", "column_name", "check_type", "failures", "status")
 
 
-def quality_report(t: Tables) -> DataFrame:
-    """Verdicts of all 146 declared checks, with their layer and severity."""
-    tables = layer_tables(t)
-    layer_of = {c.table: layer for layer, checks in LAYERS.items() for c in checks}
-    report = run_checks([c for checks in LAYERS.values() for c in checks], tables)
-    layer = F.create_map(*[x for k, v in layer_of.items() for x in (F.lit(k), F.lit(v))])
-    return report.select(layer[F.col("table_name")].alias("layer"), *report.columns)
+def layer_report(t: Tables, marts: dict[str, DataFrame], layers: Sequence[str] = tuple(LAYERS)) -> list[Row]:
+    """Verdicts of all declared checks of these layers, with their layer and severity.
+
+    ``marts`` holds the six marts as stored. Enriched tables are computed once and kept on
+    the executors' disks while their checks read them.
+    """
+    enriched = intermediate_tables(t)
+    enriched["claim_monthly_paid"] = enriched["development_age"]  # the same rows and more columns
+    kept = {name: df.persist(StorageLevel.DISK_ONLY) for name, df in enriched.items() if name != "claim_monthly_paid"}
+    tables = {**source_tables(t), **staging_tables(t), **enriched, **marts}
+    try:
+        return [Row(layer=layer, **verdict.asDict()) for layer in layers
+                for verdict in run_checks(LAYERS[layer], tables).collect()]
+    finally:
+        for df in kept.values():
+            df.unpersist()
 
 
-__all__ = ["LOSS_TYPES", "REGIONS", "quality_report", "source_report"]
+__all__ = ["LOSS_TYPES", "REGIONS", "layer_report", "source_report"]

@@ -9,6 +9,7 @@ refresh, and the lineage of the small marts is cut at the stored triangle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,20 @@ from pyspark.sql import functions as F
 from actuarium.operators import triangles
 from actuarium.operators.quality import gate
 from actuarium.plans import marts as mart_plans
-from actuarium.plans.checks import source_report
+from actuarium.plans.checks import layer_report, source_report
 from actuarium.plans.tables import Tables
 from actuarium.session import materialize
 from actuarium.sources.sinks import (
-    current_version,
-    read_current,
+    publish_set,
     read_exported_csv,
     write_csv,
     write_mart,
 )
 
 
+REPORT = "layer string, table_name string, column_name string, check_type string, severity string, failures long, status string"
+
+
 class PublishBlocked(RuntimeError):
     """A source check failed with severity error, so no mart was written."""
 
@@ -50,9 +53,12 @@ def _write_all(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_marts(t: Tables, root: str, payments: DataFrame | None = None) -> dict[str, str]:
+def write_marts(t: Tables, root: str, payments: DataFrame | None = None, publish: bool = True) -> dict[str, str]:
     """Build and store the six marts under ``root``; returns each new version's path.
 
+    They are published as one set, after the last is written; a build that fails before
+    leaves the set before it in place. Without ``publish`` they are only stored.
+
     The cohort development (bounded by accident months x calendar months) is
     computed once and both triangles derive from it; the marts after the
     incurred triangle read its stored version.
@@ -72,6 +78,8 @@ def write_marts(t: Tables, root: str, payments: DataFrame | None = None) -> dict
     derived = mart_plans.marts_from_triangle(t, tri, spark.read.parquet(factors_path))
     paths.update(_write_all({name: derived[name] for name in
                              ("ultimate_loss", "loss_ratio_by_ay", "exposure_alignment")}, root))
+    if publish:
+        publish_set(spark, root, paths)
     return {n: paths[n] for n in mart_plans.MART_NAMES}
 
 
@@ -103,6 +111,23 @@ def source_quality_gate(spark: SparkSession, data_dir: str, root: str, publish:
     return report
 
 
+def checked_refresh(spark: SparkSession, data_dir: str, root: str,
+                    layers: Sequence[str] = ("staging", "intermediate", "mart")) -> DataFrame:
+    """Build the marts, check every relation of these layers, and publish the marts only if
+    no check of severity error fails. Warnings never block.
+
+    The marts are checked as they were stored, before any reader sees them. Returns the
+    stored report, one row per declared check.
+    """
+    t = Tables(spark, data_dir)
+    paths = write_marts(t, root, publish=False)
+    verdicts = layer_report(t, {name: spark.read.parquet(path) for name, path in paths.items()}, layers)
+    report = spark.read.parquet(write_mart(spark.createDataFrame(verdicts, REPORT).coalesce(1), root, "quality_report"))
+    if gate(report):
+        publish_set(spark, root, paths)
+    return report
+
+
 def export_marts_csv(spark: SparkSession, data_dir: str, export_root: str) -> DataFrame:
     """Write each mart as a headed CSV folder ``<export_root>/<mart>``, replacing
     earlier exports. The marts are computed once and stored, then exported. Returns the data rows written per mart, read back from the

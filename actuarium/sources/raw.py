@@ -50,6 +50,13 @@ def read_source(spark: SparkSession, base_dir: str, table: str,
     return spark.read.schema(declared).parquet(path)
 
 
+def read_table(spark: SparkSession, schema: str, table: str) -> DataFrame:
+    """One raw table by its name in a catalog schema, checked like :func:`read_source`."""
+    df = spark.table(f"{schema}.{table}")
+    _check_schema(table, df.schema, SOURCES[table])
+    return df.select(SOURCES[table].names)
+
+
 def read_sources(spark: SparkSession, base_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Several raw tables at once, all validated before any is returned."""
     return {t: read_source(spark, base_dir, t) for t in tables}

@@ -4,6 +4,10 @@ A mart is stored as numbered versions under its folder (``<root>/<name>/v00001``
 Each write goes to a new version; Spark marks it complete with ``_SUCCESS`` only
 after the job commits, and readers take the newest complete version. A failed or
 stopped write therefore never hides the previous mart.
+
+Tables that belong together are written first and then published as one set: a small
+table of their names and places, itself a version, is what readers follow. Until it is
+complete they all see the set before.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v"
+PUBLISHED = "published"  # name of the table that lists a published set
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,12 +54,28 @@ def write_mart(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str
     return path
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest completely written version of a mart, or None."""
+def _newest(spark: SparkSession, root: str, name: str) -> str | None:
     complete = [p for _, p, done in _versions(spark, f"{root.rstrip('/')}/{name}") if done]
     return complete[-1] if complete else None
 
 
+def publish_set(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make the stored tables at these paths the current ones under ``root``, all at once."""
+    write_mart(spark.createDataFrame(sorted(paths.items()), "name string, path string").coalesce(1), root, PUBLISHED)
+
+
+def published_set(spark: SparkSession, root: str) -> dict[str, str]:
+    """Paths of the tables published together last, by name; empty if there are none."""
+    path = _newest(spark, root, PUBLISHED)
+    return {r["name"]: r["path"] for r in spark.read.parquet(path).collect()} if path else {}
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of a mart as published last with its set, or else of its newest complete
+    version; None without either."""
+    return published_set(spark, root).get(name) or _newest(spark, root, name)
+
+
 def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The mart as last written in full."""
     path = current_version(spark, root, name)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from actuarium import jobs
 from actuarium.operators import quality as q
-from actuarium.plans.checks import LAYERS, quality_report
-from actuarium.plans.tables import Tables
+from actuarium.plans.checks import LAYERS
 
 D = dt.date
 
@@ -79,7 +79,7 @@ def test_declared_check_counts():
 
 
 def test_quality_report_over_all_layers(spark, sf0001):
-    report = quality_report(Tables(spark, sf0001)).collect()
+    report = jobs.quality_report(spark, sf0001).collect()
     assert len(report) == 146
     assert {r.layer for r in report} == {"source", "staging", "intermediate", "mart"}
     assert all(r.status in ("pass", "warn", "error") for r in report)
