@@ -35,7 +35,7 @@ BINS = BANDS * ROWS
 SPLITS = 2              # partners that each band gets in a later round
 WORTHWHILE = 100        # a round of stars that links less than one class in so many is the last
 COUNTERS = 1 << 20      # for how often shingles occur; shingles that share one count as equally rare
-SIZE_STEP = 1.03        # from one size class to the next
+BROADCAST_BITS = 100_000  # of 150 bytes each
 BROADCAST_KEYS = 2_000_000  # of 8 bytes each
 NO_ID = (1 << 63) - 1   # stands for a null doc_id in row keys
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -222,30 +222,21 @@ def _unsettled(close: DataFrame, groups: DataFrame) -> DataFrame:
     return close.join(buckets.join(mixed, "key").select("node").distinct(), "node", "left_semi").checkpoint()
 
 
-def rare_keys(shingles: np.ndarray, often: np.ndarray, least_percent: int) -> np.ndarray:
-    """Keys of a non-empty set, one of which it shares with every set that is near it.
+def rare_keys(shingles: np.ndarray, often: np.ndarray, least_percent: int) -> tuple[np.ndarray, int]:
+    """Rare shingles of a non-empty set, one of which it shares with every set that is near it.
 
-    Sets of sizes n and m that are near each other share at least s = p (n + m) / (100 + p)
-    shingles. With all shingles in one order, the first n - s + 1 of one and m - s + 1 of
-    the other have one in common. The rarest come first, by the counters ``often``; those
-    that occur once are no keys. Each class of partners' sizes has keys of its own.
+    Sets of sizes n >= m that are near each other share at least s = p (n + m) / (100 + p)
+    shingles. With all shingles in one order, the first n - s + 1 of the larger and the
+    first m - s + 1 of the smaller set have one in common; s is at least p n / 100, and
+    2 p m / (100 + p). So a set needs more keys to find smaller ones than to be found by
+    larger ones; these are the first, and their number is returned too. The rarest
+    shingles come first, by the counters ``often``; those that occur once are no keys.
     """
-    n, share = len(shingles), least_percent / (100 + least_percent)
+    n = len(shingles)
     seen = often[shingles % np.uint64(COUNTERS)]
-    order = np.lexsort((shingles, seen))
-    ranked, once = shingles[order], np.count_nonzero(seen == 1)
-
-    def size_class(size: float) -> int:
-        return int(np.log(size) / np.log(SIZE_STEP))
-
-    own, keys = size_class(n), []
-    for other in range(size_class(max(1, n * least_percent / 100)) - 1, size_class(n * 100 / least_percent) + 2):
-        smallest = max(1, SIZE_STEP ** other - 1e-6)
-        first = n - int(np.ceil(share * (n + smallest) - 1e-6)) + 1
-        if first > once:
-            pair = np.array([min(own, other) + 2 << 32 | max(own, other) + 2], np.uint64)
-            keys.append(_mixed(ranked[once:first] + pair * _ODD))
-    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+    ranked, once = shingles[np.lexsort((shingles, seen))], int(np.count_nonzero(seen == 1))
+    finds, found = (n - int(np.ceil(share * n - 1e-6)) + 1 for share in (least_percent / 100, 2 * least_percent / (100 + least_percent)))
+    return ranked[once:finds].view(np.int64), max(0, min(n, found) - once)
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
@@ -260,7 +251,7 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 def _sharing_rare(sets: DataFrame, roots: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) of different components in ``roots`` that share a rare key.
 
-    Only pairs whose parities prove that they are not near each other are left out.
+    Only pairs whose sizes or parities prove that they are not near each other are left out.
     ``sets`` has each node's shingles. In every bucket the members outside its most
     frequent component meet all others, so that a large component never meets itself.
     """
@@ -273,23 +264,31 @@ def _sharing_rare(sets: DataFrame, roots: DataFrame, least_percent: int) -> Data
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.array(s, np.int64).view(np.uint64) for s in batch["shingles"].to_pylist()]
-            keys = [rare_keys(s, shared.value, least_percent) for s in found]
+            keys, first = zip(*(rare_keys(s, shared.value, least_percent) for s in found), strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(keys, pa.list_(pa.int64())), pa.array(map(parities, found), pa.list_(pa.int64()))],
-                names=["node", "keys", "bits"])
+                [batch["node"], pa.array(keys, pa.list_(pa.int64())), pa.array(first, pa.int32()),
+                 pa.array(map(parities, found), pa.list_(pa.int64()))], names=["node", "keys", "first", "bits"])
 
-    members = (sets.mapInArrow(describe, "node long, keys array<long>, bits array<long>")
-               .join(roots.select("node", "root", "n_shingles"), "node")
-               .select("node", "root", "n_shingles", "bits", F.explode("keys").alias("key")).checkpoint())
+    described = sets.mapInArrow(describe, "node long, keys array<long>, first int, bits array<long>").join(
+        roots.select("node", "root", "n_shingles"), "node").checkpoint()
+    members = described.select("node", "root", "n_shingles", "first", F.posexplode("keys").alias("at", "key")).select(
+        "key", "node", "root", "n_shingles", (F.col("at") < F.col("first")).alias("is_first"))
     sizes = members.groupBy("key", "root").count()
     mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n")).where("n > 1")
     members = members.join(mixed.select("key", "main"), "key").checkpoint()
     fewer = members.where("root <> main").select(
-        "key", *(F.col(c).alias(f"{c}_one") for c in ("node", "root", "n_shingles", "bits")))
-    unlike = F.aggregate(F.zip_with("bits", "bits_one", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = (100 + least_percent) * unlike <= (100 - least_percent) * (F.col("n_shingles") + F.col("n_shingles_one"))
-    return members.join(fewer, "key").where("root <> root_one").where(near).select(
-        F.least("node", "node_one").alias("a"), F.greatest("node", "node_one").alias("b")).distinct()
+        "key", *(F.col(c).alias(f"{c}_one") for c in ("node", "root", "n_shingles", "is_first")))
+    larger, smaller = F.greatest("n_shingles", "n_shingles_one"), F.least("n_shingles", "n_shingles_one")
+    found = (F.col("is_first") & (F.col("n_shingles") == smaller)) | (F.col("is_first_one") & (F.col("n_shingles_one") == smaller))
+    pairs = (members.join(fewer, "key").where("root <> root_one").where(found & (100 * smaller >= least_percent * larger))
+             .select(F.least("node", "node_one").alias("a"), F.greatest("node", "node_one").alias("b")).distinct())
+    bits = described.select("node", "n_shingles", "bits")
+    if described.count() <= BROADCAST_BITS:
+        bits = F.broadcast(bits)
+    one, other = (bits.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    unlike = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (pairs.join(one, "a").join(other, "b")
+            .where((100 + least_percent) * unlike <= (100 - least_percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) -> DataFrame:

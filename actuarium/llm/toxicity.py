@@ -30,6 +30,7 @@ MAX_SPAN = 5          # letters from the first to the last of a subsequence, les
 GAP_DECAY = 0.6
 CHUNK = 32            # longer words are scored as overlapping chunks of this length
 CACHED_WORDS = 500_000
+TEXTS_HELD = 500      # texts whose words are held at once
 _OFFSETS = [(a, b) for b in range(2, MAX_SPAN + 1) for a in range(1, b)]
 _SPACED = re.compile(r" \S \S \S(?: \S)+(?!\S)")
 _NOT_LETTERS = re.compile(r"[\W_]+")
@@ -104,12 +105,14 @@ class ToxicityModel:
         """Probability of each text; a text without words scores as the least toxic word."""
         known: dict[str, float] = {}
         for batch in texts:
-            bags = [words_of(t) for t in batch]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = list(set().union(*bags) - known.keys())
-            known.update(zip(new, self.margins(new).tolist(), strict=True))
-            top = [max(map(known.__getitem__, bag), default=-1e9) for bag in bags]
+            top = []
+            for at in range(0, len(batch), TEXTS_HELD):
+                bags = [words_of(t) for t in batch[at:at + TEXTS_HELD]]
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                new = list(set().union(*bags) - known.keys())
+                known.update(zip(new, self.margins(new).tolist(), strict=True))
+                top += [max(map(known.__getitem__, bag), default=-1e9) for bag in bags]
             yield pd.Series(self.probability(np.array(top)))
 
 

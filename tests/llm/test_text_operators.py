@@ -157,6 +157,34 @@ def test_packing_of_an_empty_table(spark):
     assert packing.pack(frame(spark, []).limit(0), RANKS).count() == 0
 
 
+def word_pairs(text):
+    lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+    return {tuple(words[i:i + 2]) for i in range(max(1, len(words) - 1))} if words else set()
+
+
+def test_near_sets_share_a_rare_key():
+    rng = np.random.default_rng(7)
+    common = np.unique(rng.integers(0, 1 << 63, 600).astype(np.uint64))
+    often = np.zeros(near_duplicates.COUNTERS, np.int64)
+    sets = []
+    for _ in range(150):
+        base = rng.choice(common, rng.integers(1, 40), replace=False)
+        sets += [base, np.union1d(base, rng.choice(common, rng.integers(0, 9))), rng.permutation(base)[:max(1, len(base) * 9 // 10)]]
+    sets = [np.unique(x) for x in sets]
+    for x in sets:
+        often[x % np.uint64(near_duplicates.COUNTERS)] += 1
+    keys = [near_duplicates.rare_keys(x, often, 80) for x in sets]
+    near = 0
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets):
+            if i != j and len(x) <= len(y) and 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)):
+                near += 1
+                (mine, first), (other, _) = keys[i], keys[j]
+                assert set(mine[:first]) & set(other)
+    assert near > 100
+
+
 def test_near_duplicates_form_exact_components(spark):
     rng = random.Random(4)
     rows = ODD + texts(60)
@@ -166,7 +194,7 @@ def test_near_duplicates_form_exact_components(spark):
             for _ in range(rng.randint(0, 4)):
                 words[rng.randrange(len(words))] = f"w{rng.randrange(10**6)}"
             rows.append(" ".join(words))
-    sets = [set(near_duplicates.shingle_set(t, 2).tolist()) for t in rows]
+    sets = [word_pairs(t) for t in rows]
     root = list(range(len(rows)))
 
     def find(i):
