@@ -7,13 +7,13 @@ signature, and an empty bin borrows from another by a fixed random order of its
 
 A bucket offers only stars: its members against a few hubs, so the number of pairs grows
 with the members, not with their square. Pairs are confirmed on the full sets and joined
-into components. A star misses members that are near each other but not near a hub; so
-buckets that still hold several components offer stars with other hubs, also split by
-pairs of bands, which keeps only closer classes together, as long as that links many.
+into components. A star misses members that are near each other but not near a hub.
 
-What is left in buckets of several components is settled exactly: two sets that overlap
-enough share one of their rarest shingles, so all pairs of different components that do
-are tested. Every near pair that shares a bucket thus ends in one component.
+So what is left in buckets of several components is settled exactly: two sets that
+overlap enough share one of their rarest shingles, so all pairs of different components
+that do are tested. Where these are too many, stars with other hubs come first, also from
+buckets split by pairs of bands, which keeps only closer classes together, as long as that
+links many. Every near pair that shares a bucket thus ends in one component.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ BANDS, ROWS = 32, 6   # a pair of similarity 0.8 shares no band once in 16,000 t
 BINS = BANDS * ROWS
 SPLITS = 2              # partners that each band gets in a later round
 WORTHWHILE = 100        # a round of stars that links less than one class in so many is the last
+PAIRS = 10_000          # more than so many pairs a class, a millisecond's work, call for stars first
 COUNTERS = 1 << 20      # for how often shingles occur; shingles that share one count as equally rare
 BROADCAST_BITS = 100_000  # of 150 bytes each
 BROADCAST_KEYS = 2_000_000  # of 8 bytes each
@@ -222,21 +223,20 @@ def _unsettled(close: DataFrame, groups: DataFrame) -> DataFrame:
     return close.join(buckets.join(mixed, "key").select("node").distinct(), "node", "left_semi").checkpoint()
 
 
-def rare_keys(shingles: np.ndarray, often: np.ndarray, least_percent: int) -> tuple[np.ndarray, int]:
-    """Rare shingles of a non-empty set, one of which it shares with every set that is near it.
+def rare_keys(shingles: np.ndarray, often: np.ndarray, least_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rare shingles of a non-empty set, one of which it shares with every set that is near
+    it, and how many of its shingles are left from each on.
 
-    Sets of sizes n >= m that are near each other share at least s = p (n + m) / (100 + p)
-    shingles. With all shingles in one order, the first n - s + 1 of the larger and the
-    first m - s + 1 of the smaller set have one in common; s is at least p n / 100, and
-    2 p m / (100 + p). So a set needs more keys to find smaller ones than to be found by
-    larger ones; these are the first, and their number is returned too. The rarest
-    shingles come first, by the counters ``often``; those that occur once are no keys.
+    The shingles stand in order of how often they occur, by the counters ``often``; those
+    that occur once are no keys. From the first that two sets have in common, all that they
+    share is left in both. Sets of sizes n and m that are near each other share at least
+    p (n + m) / (100 + p), and so at least p n / 100; where fewer are left, keys end.
     """
     n = len(shingles)
     seen = often[shingles % np.uint64(COUNTERS)]
     ranked, once = shingles[np.lexsort((shingles, seen))], int(np.count_nonzero(seen == 1))
-    finds, found = (n - int(np.ceil(share * n - 1e-6)) + 1 for share in (least_percent / 100, 2 * least_percent / (100 + least_percent)))
-    return ranked[once:finds].view(np.int64), max(0, min(n, found) - once)
+    keys = ranked[once:n - int(np.ceil(least_percent * n / 100 - 1e-6)) + 1]
+    return keys.view(np.int64), n - once - np.arange(len(keys), dtype=np.int32)
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
@@ -248,13 +248,8 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _sharing_rare(sets: DataFrame, roots: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs (a, b) of different components in ``roots`` that share a rare key.
-
-    Only pairs whose sizes or parities prove that they are not near each other are left out.
-    ``sets`` has each node's shingles. In every bucket the members outside its most
-    frequent component meet all others, so that a large component never meets itself.
-    """
+def _describe_sets(sets: DataFrame, least_percent: int) -> DataFrame:
+    """(node, keys, left, bits): the rare keys of stored shingle sets, and their parities."""
     counted = sets.select(F.explode("shingles").alias("s")).groupBy(
         F.col("s").bitwiseAND(COUNTERS - 1).alias("counter")).count().toArrow()
     often = np.zeros(COUNTERS, np.int64)
@@ -264,31 +259,47 @@ def _sharing_rare(sets: DataFrame, roots: DataFrame, least_percent: int) -> Data
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.array(s, np.int64).view(np.uint64) for s in batch["shingles"].to_pylist()]
-            keys, first = zip(*(rare_keys(s, shared.value, least_percent) for s in found), strict=True) if found else ((), ())
+            keys, left = zip(*(rare_keys(s, shared.value, least_percent) for s in found), strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(keys, pa.list_(pa.int64())), pa.array(first, pa.int32()),
-                 pa.array(map(parities, found), pa.list_(pa.int64()))], names=["node", "keys", "first", "bits"])
+                [batch["node"], pa.array(keys, pa.list_(pa.int64())), pa.array(left, pa.list_(pa.int32())),
+                 pa.array(map(parities, found), pa.list_(pa.int64()))], names=["node", "keys", "left", "bits"])
+
+    return sets.mapInArrow(describe, "node long, keys array<long>, left array<int>, bits array<long>").checkpoint()
 
-    described = sets.mapInArrow(describe, "node long, keys array<long>, first int, bits array<long>").join(
-        roots.select("node", "root", "n_shingles"), "node").checkpoint()
-    members = described.select("node", "root", "n_shingles", "first", F.posexplode("keys").alias("at", "key")).select(
-        "key", "node", "root", "n_shingles", (F.col("at") < F.col("first")).alias("is_first"))
+
+def _rare_buckets(described: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members (key, node, root, n_shingles, left) of the rare keys that several components of
+    ``roots`` share, with the key's most frequent component ``main``, its members ``n`` and
+    those outside that component, ``n_others``."""
+    members = (described.select("node", F.explode(F.arrays_zip("keys", "left")).alias("k"))
+               .join(roots.select("node", "root", "n_shingles"), "node")
+               .select(F.col("k.keys").alias("key"), "node", "root", "n_shingles", F.col("k.left").alias("left")))
     sizes = members.groupBy("key", "root").count()
-    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(mixed.select("key", "main"), "key").checkpoint()
-    fewer = members.where("root <> main").select(
-        "key", *(F.col(c).alias(f"{c}_one") for c in ("node", "root", "n_shingles", "is_first")))
-    larger, smaller = F.greatest("n_shingles", "n_shingles_one"), F.least("n_shingles", "n_shingles_one")
-    found = (F.col("is_first") & (F.col("n_shingles") == smaller)) | (F.col("is_first_one") & (F.col("n_shingles_one") == smaller))
-    pairs = (members.join(fewer, "key").where("root <> root_one").where(found & (100 * smaller >= least_percent * larger))
-             .select(F.least("node", "node_one").alias("a"), F.greatest("node", "node_one").alias("b")).distinct())
-    bits = described.select("node", "n_shingles", "bits")
+    mixed = (sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("n"),
+                                      (F.sum("count") - F.max("count")).alias("n_others")).where("n_others > 0"))
+    return members.join(mixed, "key").checkpoint()
+
+
+def _sharing_rare(members: DataFrame, described: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a rare key.
+
+    Only pairs that cannot be near each other are left out, going by their sizes, by what
+    is left of both from the key on, and by their parities. In every bucket the members
+    outside its most frequent component meet all others, so that a large component never
+    meets itself.
+    """
+    fewer = members.where("root <> main").select("key", *(F.col(c).alias(f"{c}_one") for c in ("node", "root", "n_shingles", "left")))
+    enough = (100 + least_percent) * F.least("left", "left_one") >= least_percent * (F.col("n_shingles") + F.col("n_shingles_one"))
+    pairs = (members.join(fewer, "key").where("root <> root_one").where(enough)
+             .select(F.least("node", "node_one").alias("a"), F.greatest("node", "node_one").alias("b"),
+                     (F.col("n_shingles") + F.col("n_shingles_one")).alias("n")).distinct())
+    bits = described.select("node", "bits")
     if described.count() <= BROADCAST_BITS:
         bits = F.broadcast(bits)
-    one, other = (bits.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    one, other = (bits.select(F.col("node").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
     unlike = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     return (pairs.join(one, "a").join(other, "b")
-            .where((100 + least_percent) * unlike <= (100 - least_percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
+            .where((100 + least_percent) * unlike <= (100 - least_percent) * F.col("n")).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) -> DataFrame:
@@ -326,15 +337,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
             groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
         return found
 
-    unsettled = _unsettled(close, groups)
-    least = unsettled.count() / WORTHWHILE
+    rooted = _rooted(_unsettled(close, groups), groups).checkpoint()
+    least = rooted.count() / WORTHWHILE
+    described = _describe_sets(_among(shingles, rooted.select("node")), least_percent)
     for turn in count(1):
-        rooted = _rooted(unsettled, groups)
+        rare = _rare_buckets(described, rooted)
+        pairs = rare.where("root <> main").agg(F.sum("n")).first()[0] or 0
+        if pairs <= PAIRS * WORTHWHILE * least:
+            break
         members = rooted.select("node", "root", F.explode(_pairs_of_bands(F.col("bands"), turn)).alias("key"))
-        if link(_stars(members, rooted, turn), rooted) <= least:
+        linked = link(_stars(members, rooted, turn), rooted)
+        rooted = _rooted(rooted.drop("root"), groups).checkpoint()
+        if linked <= least:
+            rare = _rare_buckets(described, rooted)
             break
-    rooted = _rooted(_unsettled(close, groups), groups).checkpoint()
-    link(_sharing_rare(_among(shingles, rooted.select("node")), rooted, least_percent), rooted)
+    link(_sharing_rare(rare, described, least_percent), rooted)
 
     rooted = _rooted(close, groups).select("node", "first_id", "root")
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

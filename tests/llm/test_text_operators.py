@@ -180,8 +180,9 @@ def test_near_sets_share_a_rare_key():
         for j, y in enumerate(sets):
             if i != j and len(x) <= len(y) and 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)):
                 near += 1
-                (mine, first), (other, _) = keys[i], keys[j]
-                assert set(mine[:first]) & set(other)
+                share = len(np.intersect1d(x, y))
+                left = [dict(zip(k.tolist(), n.tolist(), strict=True)) for k, n in (keys[i], keys[j])]
+                assert any(min(n, left[1].get(k, 0)) >= share for k, n in left[0].items())
     assert near > 100
 
 
