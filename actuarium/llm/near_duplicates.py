@@ -142,12 +142,13 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("text").distinct().mapInArrow(collect, "node long, shingles array<long>")
 
 
-def _stars(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Candidate pairs (a, b): the members (key, node, root) of each bucket with its hubs.
+def _stars(members: DataFrame, roots: DataFrame, turn: int, least_percent: int) -> DataFrame:
+    """Candidate pairs (a, b, alike): the members (key, node, root, n_shingles) of each bucket with its hubs.
 
     The hubs are the lowest and the highest node. In the first turn all buckets order the
     nodes alike, so that a large group, which shares many buckets, has few hubs. Later
-    turns scramble the nodes by bucket, twice. Members of a hub's component, which ``roots`` (node, root) names, are left out.
+    turns scramble the nodes by bucket, twice. Members of a hub's component, which ``roots`` (node, root, n_shingles) names,
+    are left out. Pairs that are not ``alike`` differ too much in size to be near each other.
     """
     masks = [F.xxhash64("key", F.lit(2 * turn + i)) for i in range(2)] if turn else [F.lit(0).cast("long")]
     ends = {f"{end.__name__}{i}": (end(F.col("node").bitwiseXOR(mask)), mask)
@@ -156,17 +157,10 @@ def _stars(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     crowded = (members.groupBy("key").agg(*(end.alias(name) for name, (end, _) in ends.items()),
                                           F.min("root").alias("low"), F.max("root").alias("high"))
                .where("low <> high").select("key", F.explode(hubs).alias("hub"))
-               .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub").checkpoint())
+               .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_n")), "hub").checkpoint())
+    alike = 100 * F.least("n_shingles", "hub_n") >= least_percent * F.greatest("n_shingles", "hub_n")
     return members.join(crowded, "key").where("root <> hub_root").select(
-        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-
-
-def _possible(pairs: DataFrame, rooted: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs in different components so far whose sets are of similar enough size."""
-    one, other = (rooted.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-                  for x in "ab")
-    return (pairs.join(one, "a").join(other, "b").where("root_a <> root_b")
-            .where(100 * F.least("n_a", "n_b") >= least_percent * F.greatest("n_a", "n_b")).select("a", "b"))
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), alike.alias("alike")).distinct()
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, least_percent: int) -> DataFrame:
@@ -320,19 +314,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
         F.min("doc_id").alias("first_id"), F.min(_row_key()).alias("row_key"),
         F.min("n_shingles").alias("n_shingles"), F.min("bands").alias("bands")).checkpoint()
     single = classes.withColumn("root", F.col("node"))
-    tried = _stars(single.select("node", "root", F.explode("bands").alias("key")), single, 0).checkpoint()
-    near = tried.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    stars = _stars(single.select("node", "root", "n_shingles", F.explode("bands").alias("key")), single, 0, least_percent).checkpoint()
+    near = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     close = classes.join(near, "node").checkpoint()  # all that a later round can link
     shingles = _shingles(docs, close.select("row_key"), width).checkpoint()
-    possible = _possible(tried, close.withColumn("root", F.col("node")), least_percent).checkpoint()
-    groups = connected(_confirmed(possible, shingles, least_percent))
+    tried = stars.where("alike").select("a", "b")
+    groups = connected(_confirmed(tried, shingles, least_percent))
 
-    def link(fresh: DataFrame, rooted: DataFrame) -> int:
+    def link(fresh: DataFrame) -> int:
         """Test pairs that were not tried yet, join the components of near ones, and count these."""
         nonlocal groups, tried
-        possible = _possible(fresh.join(tried, ["a", "b"], "left_anti"), rooted, least_percent).checkpoint()
-        more = _confirmed(possible, shingles, least_percent).checkpoint()
-        tried, found = tried.union(possible), more.count()
+        fresh = fresh.join(tried, ["a", "b"], "left_anti").checkpoint()
+        more = _confirmed(fresh, shingles, least_percent).checkpoint()
+        tried, found = tried.union(fresh), more.count()
         if found:
             groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
         return found
@@ -345,13 +339,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, least_percent: int = 80) ->
         pairs = rare.where("root <> main").agg(F.sum("n")).first()[0] or 0
         if pairs <= PAIRS * WORTHWHILE * least:
             break
-        members = rooted.select("node", "root", F.explode(_pairs_of_bands(F.col("bands"), turn)).alias("key"))
-        linked = link(_stars(members, rooted, turn), rooted)
+        members = rooted.select("node", "root", "n_shingles", F.explode(_pairs_of_bands(F.col("bands"), turn)).alias("key"))
+        linked = link(_stars(members, rooted, turn, least_percent).where("alike").select("a", "b"))
         rooted = _rooted(rooted.drop("root"), groups).checkpoint()
         if linked <= least:
             rare = _rare_buckets(described, rooted)
             break
-    link(_sharing_rare(rare, described, least_percent), rooted)
+    link(_sharing_rare(rare, described, least_percent))
 
     rooted = _rooted(close, groups).select("node", "first_id", "root")
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

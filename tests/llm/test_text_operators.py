@@ -217,7 +217,7 @@ def test_near_duplicates_form_exact_components(spark):
 def test_near_copies_among_form_letters_that_no_star_offers(spark, monkeypatch):
     # Made-up letters: 79 percent alike, each with one copy that is 81 percent alike. Only the first stars offer pairs.
     stars = near_duplicates._stars
-    monkeypatch.setattr(near_duplicates, "_stars", lambda m, r, turn: stars(m, r, turn).where(F.lit(turn == 0)))
+    monkeypatch.setattr(near_duplicates, "_stars", lambda m, r, turn, p: stars(m, r, turn, p).where(F.lit(turn == 0)))
     form, rows = [f"form{i}" for i in range(120)], []
     for i in range(100):
         own = [f"own{i}x{j}" for j in range(30)]
