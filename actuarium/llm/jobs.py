@@ -64,8 +64,7 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     docs = table(spark, data_dir, "documents")
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_texts(docs, model), model)
-    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.md5("text").alias("decoded_md5"))
+    return sentence_pieces.encode_texts(docs, model, decoded=True).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.md5("text").alias("decoded_md5"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ character classes, so that long runs neither slow them down nor exhaust the stac
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import exp, log
 
@@ -31,23 +32,55 @@ FORMATS = {
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{12,}+"
 SECRET_WORDS = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|private"
 WINDOW = 40           # characters before a candidate that the gazetteer looks at
-SPANS = "array<struct<start:int,end:int,hit:string>>"
+SPANS = "array<struct<start:int,end:int,hit:string,gap:string>>"
+LAST = 2**31 - 1
+BLOCK = 1024          # characters in which a text is cut to reach places in it
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it appears there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each whole number combined with all before it, as in a running sum.
+
+    Appending to an array copies it, so blocks as long as their number are folded apart,
+    then each is combined with the total of those before it.
+    """
+    def both(total: Column, number: Column) -> Column:
+        return F.coalesce(combine(total, number), number)
+
+    def fold(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"), lambda seen, n: F.array_append(seen, both(F.get(seen, F.size(seen) - 1), n)))
+
+    def in_blocks(numbers: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(numbers))), F.lit(1)).cast("int")
+        first = F.sequence(F.lit(0), F.greatest(F.size(numbers) - 1, F.lit(0)), width)
+        return _let(F.transform(first, lambda at: fold(F.slice(numbers, at + 1, width))), joined)
+
+    def joined(blocks: Column) -> Column:
+        return _let(fold(F.transform(blocks, lambda block: F.get(block, F.size(block) - 1))), lambda totals: F.flatten(
+            F.transform(blocks, lambda block, i: F.transform(block, lambda n: both(F.get(totals, i - 1), n)))))
+
+    return _let(numbers, in_blocks)
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as (start, end, hit), in code points."""
-    both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
+    """Leftmost non-overlapping matches as (start, end, hit, gap), in code points.
 
-    def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.array_append(seen["found"], span).alias("found"))
+    ``gap`` is the text between the match before and this one.
+    """
+    parts = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                                  F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit")),
+                     lambda part: part["hit"].isNotNull())
 
-    found = F.aggregate(F.filter(both, lambda part: part["hit"].isNotNull()), none, add, lambda seen: seen["found"])
-    return F.when(F.rlike(text, F.lit("[0-9@]")), found).otherwise(F.array().cast(SPANS))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: F.char_length(p["gap"]) + F.char_length(p["hit"])), lambda a, b: a + b)
+        return F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - F.char_length(p["hit"])).alias("start"), end.alias("end"), p["hit"].alias("hit"), p["gap"].alias("gap")))
+
+    return F.when(F.rlike(text, F.lit(pattern)), _let(parts, placed)).otherwise(F.array().cast(SPANS))
 
 
 def _digits(hit: Column) -> Column:
@@ -79,9 +112,11 @@ def _candidates(text: Column) -> Column:
 
     Votes: 1 for, 0 against, -1 for none. Features are small whole numbers.
     """
-    def describe(span: Column) -> Column:
+    def describe(found: Column, span: Column, i: Column) -> Column:
         hit = span["hit"]
-        left = F.substring(text, F.greatest(span["start"] - WINDOW + 1, F.lit(1)), F.least(span["start"], F.lit(WINDOW)))
+        # Four secrets before this one are longer than the window.
+        earlier = (F.get(found, i - back)[part] for back in (4, 3, 2, 1) for part in ("gap", "hit"))
+        left = F.right(F.concat_ws("", *earlier, span["gap"]), F.lit(WINDOW))
         hexadecimal, capitals = F.rlike(hit, F.lit("^[0-9a-f]+$")), F.rlike(hit, F.lit("^[0-9A-Z]+$"))
         named = F.rlike(F.lower(left), F.lit(rf"(?:{SECRET_WORDS})[^\n]*$"))
         marked = F.rlike(left, F.lit("[=:\"'] ?[\"']?$"))
@@ -97,7 +132,7 @@ def _candidates(text: Column) -> Column:
                     F.least(F.floor(F.char_length(hit) / 4), F.lit(15)).cast("int"),
                     F.when(marked, 1).otherwise(0), F.when(named, 1).otherwise(0)).alias("features"))
 
-    return F.transform(matches(text, SECRET), describe)
+    return _let(matches(text, SECRET), lambda found: F.transform(found, lambda span, i: describe(found, span, i)))
 
 
 def label_model(patterns: list[tuple[tuple[int, ...], tuple[int, ...], int]],
@@ -167,12 +202,24 @@ def find_personal_data(docs: DataFrame, model: list[list[float]]) -> DataFrame:
     def formatted(kind: str, pattern: str) -> Column:
         return tagged(kind, F.filter(matches(text, pattern), lambda s: _valid(kind, s["hit"])))
 
+    def apart(fixed: Column, secrets: Column) -> Column:
+        """The secrets that overlap no fixed span: none before reaches in, none after starts within."""
+        def mixed(spans: Column) -> Column:
+            ends = running(F.transform(spans, lambda s: F.when(s["kind"] == "secret", 0).otherwise(s["end"])), F.greatest)
+            starts = F.reverse(running(F.reverse(F.transform(
+                spans, lambda s: F.when(s["kind"] == "secret", LAST).otherwise(s["start"]))), F.least))
+            return F.filter(F.arrays_zip(spans.alias("span"), ends.alias("reached"), starts.alias("next")), lambda s: (
+                s["span"]["kind"] == "secret") & (s["reached"] <= s["span"]["start"]) & (s["next"] >= s["span"]["end"]))
+
+        by_start = F.array_sort(F.transform(F.concat(fixed, secrets), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.transform(_let(by_start, mixed), lambda s: F.struct(
+            s["span"]["kind"].alias("kind"), s["span"]["start"].alias("start"), s["span"]["end"].alias("end")))
+
     fixed = F.concat(*(formatted(kind, pattern) for kind, pattern in FORMATS.items()))
     secrets = tagged("secret", F.filter(_candidates(text), lambda s: odds(s["features"]) >= 0))
-    return (docs.withColumn("_fixed", fixed).withColumn("_secrets", secrets)
-            .withColumn("spans", F.concat("_fixed", F.filter("_secrets", lambda s: ~F.exists(
-                "_fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))))
-            .drop("_fixed", "_secrets"))
+    return docs.withColumn("spans", _let(fixed, lambda fixed: _let(secrets, lambda secrets: F.when(
+        (F.size(fixed) > 0) & (F.size(secrets) > 0), F.concat(fixed, apart(fixed, secrets))).otherwise(F.concat(fixed, secrets)))))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -180,14 +227,23 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Of overlapping spans the one that starts first names the gap, and all are removed.
     """
-    def cut(done: Column, span: Column) -> Column:
-        more = F.concat(F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]),
-                        F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], F.concat(done["text"], more)).otherwise(done["text"]).alias("text"))
-
-    ordered = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"])
-                           .otherwise(b["end"] - a["end"]))
-    redacted = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                           lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.lit(2**31 - 1))))
-    return docs.withColumn("text", F.when(F.size("spans") > 0, redacted).otherwise(F.col("text")))
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, start - first * BLOCK + 1, end - start)
+
+    def cut(spans: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        gaps = F.arrays_zip(reached.alias("at"), F.concat(spans, F.array(F.struct(
+            F.char_length("text").alias("start"), F.char_length("text").alias("end"), F.lit(None).cast("string").alias("kind")))).alias("span"))
+        blocks = F.regexp_extract_all(F.col("text"), F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+        return _let(blocks, lambda blocks: F.array_join(F.transform(
+            F.filter(gaps, lambda g: g["span"]["start"] >= g["at"]),
+            lambda g: F.concat(between(blocks, g["at"], g["span"]["start"]),
+                               F.coalesce(F.concat(F.lit("<"), g["span"]["kind"], F.lit(">")), F.lit("")))), ""))
+
+    # By start, the longest first.
+    ordered = F.transform(F.array_sort(F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind")))),
+        lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind")))
+    return docs.withColumn("text", F.when(F.size("spans") > 0, _let(ordered, cut)).otherwise(F.col("text")))

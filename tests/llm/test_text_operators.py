@@ -136,6 +136,16 @@ def test_secrets_are_learned_and_masked(spark):
     assert [r.text for r in masked[40:61]] == rows[40:61] and masked[61].text == "mail <email> now"
 
 
+def test_personal_data_of_a_long_log_is_found_and_masked(spark):
+    line = "user{0}@example.com used token=a1b2c3d4e5f6g7h8i9 from 10.0.0.7\n"  # invented for this test
+    text = "".join(map(line.format, range(20_000)))
+    found = personal_data.find_personal_data(frame(spark, [text, "é" + text]), [[1.0]])
+    assert found.selectExpr("size(spans)").collect() == [(60_000,)] * 2
+    masked = [r.text for r in personal_data.redact(found).orderBy("doc_id").collect()]
+    assert masked[0] == "<email> used token=<secret> from <ip>\n" * 20_000
+    assert masked[1] == "é" + masked[0]
+
+
 def test_packing_keeps_every_token(spark):
     rows = ODD + texts(80)
     packed = packing.pack(frame(spark, rows), RANKS, capacity=64).collect()
@@ -235,6 +245,16 @@ def test_sentence_pieces_equal_the_library_and_decode_back(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     assert [r.pieces for r in found] == [library.encode(t or "") for t in rows]
     assert [r.text for r in found] == [t or "" for t in rows]
+    assert sentence_pieces.encode_texts(frame(spark, rows), model, decoded=True).orderBy("doc_id").collect() == [
+        (r.doc_id, r.pieces, r.text) for r in found]
+
+
+def test_pieces_follow_each_other_as_merging_says():
+    codec = sentence_pieces.PieceCodec(f"{TOKENIZERS}/piece_bpe_32k.model")
+    rng = np.random.default_rng(5)
+    before, piece = rng.choice(codec.sorted_ids, (2, 20_000))
+    joined = [[codec.pieces[a], codec.pieces[b]] for a, b in zip(before, piece, strict=True)]
+    assert codec.all_follow(before, piece).tolist() == [codec.merged("".join(pair)) == pair for pair in joined]
 
 
 def test_edited_texts_count_like_new_ones():
