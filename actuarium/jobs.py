@@ -528,6 +528,16 @@ def incremental_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def payment_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the payments in buckets and upsert the incoming batch; what changed per bucket."""
+    from actuarium.plans import payment_store
+    from actuarium.session import job_dir
+
+    t, root = _t(spark, data_dir), job_dir(spark, data_dir, "payment_store")
+    payment_store.store_payments(t.payments, root)
+    return payment_store.upsert_payments(t.payments_incoming, root)
+
+
 def monthly_close_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the month's payments, then rebuild the incurred triangle from them."""
     from actuarium.plans import refresh

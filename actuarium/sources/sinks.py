@@ -25,16 +25,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]]:
+def numbered_folders(spark: SparkSession, table_dir: str, prefix: str = VERSION_PREFIX) -> list[tuple[int, str, bool]]:
+    """Number, path and completeness of each folder named prefix and number, in order."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
             done = fs.exists(status.getPath().suffix("/_SUCCESS"))
-            out.append((int(name[1:]), status.getPath().toString(), done))
+            out.append((int(name[len(prefix):]), status.getPath().toString(), done))
     return sorted(out)
 
 
@@ -44,18 +45,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_mart(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
+def write_mart(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Replace the mart ``name`` under ``root`` in full; returns the new version's path."""
     table_dir = f"{root.rstrip('/')}/{name}"
-    existing = _versions(_session(df), table_dir)
+    existing = numbered_folders(_session(df), table_dir)
     next_version = (existing[-1][0] + 1) if existing else 1
     path = f"{table_dir}/{VERSION_PREFIX}{next_version:05d}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
     return path
 
 
 def _newest(spark: SparkSession, root: str, name: str) -> str | None:
-    complete = [p for _, p, done in _versions(spark, f"{root.rstrip('/')}/{name}") if done]
+    complete = [p for _, p, done in numbered_folders(spark, f"{root.rstrip('/')}/{name}") if done]
     return complete[-1] if complete else None
 
 

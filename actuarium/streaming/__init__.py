@@ -2,6 +2,7 @@
 
 from actuarium.streaming.lifecycle_stream import (
     claim_status_updates,
+    compact,
     current_state,
     file_stream,
     ingest_transactions,
@@ -11,6 +12,7 @@ from actuarium.streaming.lifecycle_stream import (
 
 __all__ = [
     "claim_status_updates",
+    "compact",
     "current_state",
     "file_stream",
     "ingest_transactions",

@@ -23,8 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from actuarium.functions.money import MONEY
 from actuarium.operators.lifecycle import EVENT_TYPES, clean_text
+from actuarium.sources.sinks import VERSION_PREFIX, numbered_folders
 
 BATCH_COL = "batch_id"
+SNAPSHOTS = "_snapshots"  # after the change log's path
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -102,11 +104,15 @@ def paid_to_date_updates(payments: DataFrame) -> DataFrame:
 
 
 def write_changes(updates: DataFrame, changes_path: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, key: Sequence[str] = ("claim_id",),
+                  compact_every: int = 100) -> StreamingQuery:
     """Run an update-mode aggregation, storing each micro-batch's changed rows
-    under ``<changes_path>/batch_id=<n>``; a replayed batch replaces its folder."""
+    under ``<changes_path>/batch_id=<n>``; a replayed batch replaces its folder.
+    After every ``compact_every`` batches the log is summed up by :func:`compact`."""
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_path}/{BATCH_COL}={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, changes_path, key)
 
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -115,12 +121,35 @@ def write_changes(updates: DataFrame, changes_path: str, checkpoint: str,
     return writer.start()
 
 
+def _latest(spark: SparkSession, changes_path: str, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """Latest row per key with the batch it came from, and the newest batch read: the
+    newest complete snapshot and the batches after it."""
+    snapshots = [s for s in numbered_folders(spark, f"{changes_path}{SNAPSHOTS}") if s[2]]
+    through = snapshots[-1][0] if snapshots else -1
+    later = [b for b in numbered_folders(spark, changes_path, f"{BATCH_COL}=") if b[2] and b[0] > through]
+    parts = [spark.read.parquet(snapshots[-1][1])] if snapshots else []
+    if later or not snapshots:
+        parts.append(spark.read.option("basePath", changes_path).parquet(*[path for _, path, _ in later] or [changes_path]))
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in changes.columns if c not in (*key, BATCH_COL)]
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
+    rows = changes.groupBy(*key).agg(latest, F.max(BATCH_COL).alias(BATCH_COL))
+    return rows.select(*key, "__v.*", BATCH_COL), max([through, *(n for n, _, _ in later)])
+
+
+def compact(spark: SparkSession, changes_path: str, key: Sequence[str]) -> None:
+    """Write the latest row per key as a snapshot, numbered by the last batch in it.
+
+    Readers then take the snapshot and later batches alone. Until it is complete they use
+    the one before, and no change is removed, so a stop half-way loses nothing.
+    """
+    rows, through = _latest(spark, changes_path, key)
+    done = {n for n, _, complete in numbered_folders(spark, f"{changes_path}{SNAPSHOTS}") if complete}
+    if through >= 0 and through not in done:
+        rows.write.mode("overwrite").parquet(f"{changes_path}{SNAPSHOTS}/{VERSION_PREFIX}{through:05d}")
+
+
 def current_state(spark: SparkSession, changes_path: str, key: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
     """Latest stored row per key across the change log."""
-    changes = spark.read.parquet(changes_path)
-    values = [c for c in columns if c not in key]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v")
-    return (changes.groupBy(*key).agg(latest)
-            .select(*key, *[F.col(f"__v.{c}").alias(c) for c in values])
-            .select(*columns))
+    return _latest(spark, changes_path, key)[0].select(*columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from actuarium import jobs, schemas
 from actuarium.streaming import (
     claim_status_updates,
+    compact,
     current_state,
     file_stream,
     ingest_transactions,
@@ -60,6 +61,42 @@ def test_claim_status_survives_restart(spark, sf0001, scratch):
     assert not diff_rows(collect(got), collect(want))
 
 
+def test_compacted_change_log_reads_only_its_tail(spark, scratch):
+    key, columns = ["claim_id"], ["claim_id", "status"]
+    log = f"{scratch}/log"
+
+    def change(batch, rows):  # invented claims
+        spark.createDataFrame(rows, "claim_id string, status string").coalesce(1).write.parquet(f"{log}/batch_id={batch}")
+
+    def state():
+        found = current_state(spark, log, key, columns)
+        return dict(collect(found)), {f.split("/log")[1].rsplit("/", 1)[0] for f in found.inputFiles()}
+
+    change(0, [("a", "open"), ("b", "open")])
+    change(1, [("a", "closed")])
+    compact(spark, log, key)
+    compact(spark, log, key)
+    assert state() == ({"a": "closed", "b": "open"}, {"_snapshots/v00001"})
+    change(2, [("b", None), ("c", "open")])
+    # A snapshot that was never finished is passed over.
+    spark.createDataFrame([("z", "lost", 2)], "claim_id string, status string, batch_id int").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}_snapshots/v00002")
+    want = {"a": "closed", "b": None, "c": "open"}
+    assert state() == (want, {"_snapshots/v00001", "/batch_id=2"})
+    compact(spark, log, key)
+    assert state() == (want, {"_snapshots/v00002"})
+
+
+def test_streams_compact_as_they_go(spark, sf0001, scratch):
+    events = spark.read.parquet(f"{sf0001}/raw_transactions.parquet")
+    _land_in_parts(spark, events, f"{scratch}/landing", 5)
+    src = file_stream(spark, f"{scratch}/landing", schemas.RAW_TRANSACTIONS, max_files_per_trigger=1)
+    write_changes(claim_status_updates(src), f"{scratch}/chg", f"{scratch}/ck", compact_every=2).awaitTermination()
+    got = current_state(spark, f"{scratch}/chg", ["claim_id"], ["claim_id", "status", "status_time", "n_events"])
+    assert any("_snapshots/v00003" in f for f in got.inputFiles())
+    assert not diff_rows(collect(got), collect(claim_status_updates(events)))
+
+
 def test_paid_to_date_stream_matches_batch(spark, odd):
     got = jobs.paid_to_date_stream(spark, odd)
     want = paid_to_date_updates(spark.read.parquet(f"{odd}/raw_payments.parquet"))
