@@ -4,8 +4,9 @@ Two character sequences are similar when they share three-letter subsequences,
 also with letters between them; each gap lowers the weight. An insult therefore
 stays close to its disguised forms (``i.d.i.o.t``, ``idxiot``, ``i d i o t``) and to
 inflected ones. A linear support vector machine is trained in the space that a few
-landmark words span (Nystroem approximation), from labelled texts. A text is as
-toxic as its most insulting word.
+landmark words span (Nystroem approximation), from labelled texts. A text is judged by
+its most insulting word, by how much of it insults, and by its length: one word that
+happens to resemble an insult says little in a long text.
 
 The trained machine collapses into one weight per hashed subsequence, so scoring a
 word costs a few table lookups, and each task scores a distinct word once.
@@ -78,14 +79,18 @@ def subsequences(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return key, weight / np.maximum(norm, 1e-9)
 
 
+def evidence(margins: np.ndarray) -> tuple[float, float, float]:
+    """What the margins of a text's distinct words say: the highest, the sum of those above 0, their number."""
+    return max(margins.max(initial=-5.0), -5.0), np.log1p(np.maximum(margins, 0).sum()), np.log1p(len(margins))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights per hashed subsequence, and the line that turns a margin into a probability."""
+    """Weights per hashed subsequence, and those of a text's evidence (offset last)."""
 
     weights: np.ndarray
     bias: float
-    slope: float
-    offset: float
+    line: np.ndarray
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's margin of each word: its highest over the word's chunks."""
@@ -97,23 +102,23 @@ class ToxicityModel:
             np.maximum.at(out, [i for i, _ in block], (self.weights[key] * weight).sum(1) + self.bias)
         return out
 
-    def probability(self, margin: np.ndarray) -> np.ndarray:
-        """Probability that a text with this highest margin is toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
+    def probability(self, found: np.ndarray) -> np.ndarray:
+        """Probability that texts with this evidence, one row each, are toxic."""
+        return 1 / (1 + np.exp(-np.clip(found @ self.line[:-1] + self.line[-1], -30, 30)))
 
     def scores(self, texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        """Probability of each text; a text without words scores as the least toxic word."""
+        """Probability of each text; one without words scores like one without insults."""
         known: dict[str, float] = {}
         for batch in texts:
-            top = []
+            found = []
             for at in range(0, len(batch), TEXTS_HELD):
                 bags = [words_of(t) for t in batch[at:at + TEXTS_HELD]]
                 if len(known) > CACHED_WORDS:
                     known.clear()
                 new = list(set().union(*bags) - known.keys())
                 known.update(zip(new, self.margins(new).tolist(), strict=True))
-                top += [max(map(known.__getitem__, bag), default=-1e9) for bag in bags]
-            yield pd.Series(self.probability(np.array(top)))
+                found += [evidence(np.fromiter(map(known.__getitem__, bag), float, len(bag))) for bag in bags]
+            yield pd.Series(self.probability(np.array(found).reshape(-1, 3)))
 
 
 def _numbered(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
@@ -174,9 +179,12 @@ def _svm(z: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     return _descend(np.zeros(z1.shape[1]), loss, newton)
 
 
-def _line(top: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Slope and offset that turn margins into probabilities, by logistic regression."""
-    x = np.c_[top, np.ones_like(top)]
+def _line(found: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights (offset last) that turn evidence into probabilities, by logistic regression.
+
+    More insults never make a text less toxic: a negative weight of their sum becomes 0.
+    """
+    x = np.c_[found, np.ones(len(found))]
     goal = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
 
     def loss(v):
@@ -184,9 +192,13 @@ def _line(top: np.ndarray, y: np.ndarray) -> np.ndarray:
 
     def newton(v):
         p = 1 / (1 + np.exp(-np.clip(x @ v, -30, 30)))
-        return np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (goal - p) - 1e-3 * v)
+        return np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 2e-3 * np.eye(4), x.T @ (goal - p) - 2e-3 * v)
 
-    return _descend(np.array([1.0, 0.0]), loss, newton)
+    line = _descend(np.zeros(4), loss, newton)
+    if line[1] < 0:
+        x[:, 1] = 0
+        line = _descend(np.zeros(4), loss, newton)
+    return line
 
 
 def _similarity(words: list[str], table: np.ndarray) -> np.ndarray:
@@ -212,7 +224,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 320, rounds: int =
     kept = _without_copies(words, bags, toxic)
     bags, y = [bags[i] for i in kept], np.array([toxic[i] for i in kept])
     if len(set(y.tolist())) < 2:
-        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 0.0, 0.0, -30.0)
+        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 0.0, np.array([0.0, 0.0, 0.0, -30.0]))
     n0, n1 = np.zeros(len(words)), np.zeros(len(words))  # harmless and toxic texts with each word
     for bag, label in zip(bags, y, strict=True):
         (n1 if label else n0)[bag] += 1
@@ -239,14 +251,14 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 320, rounds: int =
         positive = examples + [_disguised(w, rng) for w in examples]
         target = np.r_[np.ones(len(positive)), -np.ones(len(counter))]
         v = _svm(_similarity(positive + [words[i] for i in counter], table) @ whiten, target, 10.0)
-        model = ToxicityModel((table @ (whiten @ v[:-1])).astype(np.float32), float(v[-1]), 1.0, 0.0)
+        model = ToxicityModel((table @ (whiten @ v[:-1])).astype(np.float32), float(v[-1]), np.zeros(4))
         score = model.margins(words)
         counter = np.union1d(counter, harmless[np.argsort(-score[harmless], kind="stable")[:1500]])
 
-    top = np.array([score[bag].max(initial=-5.0) for bag in bags])
-    alone = np.repeat(score[telling], 8)  # texts whose only insult this is
-    slope, offset = _line(np.r_[top, alone], np.r_[y, np.ones(len(alone))])
-    return ToxicityModel(model.weights, model.bias, float(slope), float(offset))
+    found = [evidence(score[bag]) for bag in bags]
+    alone = [evidence(score[[i]]) for i in telling]  # texts that are nothing but an insult
+    line = _line(np.array(found + alone), np.r_[y, np.ones(len(alone), int)])
+    return ToxicityModel(model.weights, model.bias, line)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_texts: int = 8000, max_chars: int = 20_000) -> ToxicityModel:
