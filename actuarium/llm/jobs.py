@@ -108,10 +108,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict of every page's URL: by rule, else by the list of blocked hosts."""
+    """Verdict of every page's URL: by rule, else by the list of blocked hosts.
+
+    Rules meet hosts as written in the URL; blocked hosts also with a port or login.
+    """
     listed = spark.createDataFrame(
-        [(*rule, 1) for rule in URL_RULES] + [(host, "", "block", 0) for host in BLOCKED_HOSTS],
-        "host string, path string, verdict string, priority int")
+        [(*rule, 1, True) for rule in URL_RULES] + [(host, "", "block", 0, False) for host in BLOCKED_HOSTS],
+        "host string, path string, verdict string, priority int, as_written boolean")
     return url_filter.judge_urls(table(spark, data_dir, "pages"), listed).select(
         "page_id", "host", "path", F.when(F.col("priority") == 1, F.col("entry")).alias("rule"), "verdict")
 

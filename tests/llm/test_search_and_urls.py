@@ -24,12 +24,14 @@ def test_top_k_equals_brute_force(spark):
 
 def test_longest_entry_decides(spark):
     listed = spark.createDataFrame(
-        [("com", "/", "allow", 1), ("example.com", "/en/", "block", 1), ("www.example.com", "/en/", "allow", 1), ("bad.org", "", "block", 0)],
-        "host string, path string, verdict string, priority int")
+        [("com", "/", "allow", 1, True), ("example.com", "/en/", "block", 1, True), ("www.example.com", "/en/", "allow", 1, True),
+         ("bad.org", "", "block", 0, False)],
+        "host string, path string, verdict string, priority int, as_written boolean")
     urls = {
         "http://a.com/x": ("com/", "allow"), "https://m.Example.com/en/1?q=/": ("example.com/en/", "block"),
         "https://www.example.com/en/1#a": ("www.example.com/en/", "allow"), "http://a.com": (None, "allow"),
         "http://x.bad.org": ("bad.org", "block"), "http://xbad.org/": (None, "allow"), None: (None, "allow"),
+        "http://me:pw@x.bad.org.:8080/": ("bad.org", "block"), "http://a.com:80/": (None, "allow"),
         "no url": (None, "allow"), "": (None, "allow"), "http://a.com?x=/": (None, "allow"),
     }
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] * 2, "page_id long, url string")
@@ -47,3 +49,16 @@ def test_unwanted_sites_are_blocked_under_every_domain(spark, scratch):
     spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
     found = jobs.url_verdicts(spark, scratch).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in found] == [(None, v) for v in urls.values()]
+
+
+def test_lists_come_from_files(spark, scratch):
+    # Made-up list in the forms that are in use.
+    with open(f"{scratch}/list.txt", "w") as f:
+        f.write("# unwanted\nBad.example.org\n0.0.0.0 ads.example.net  # ads\n\nhttps://fine.example.com:443/spam/\nbad.example.org\n")
+    listed = url_filter.read_list(spark, f"{scratch}/list.txt")
+    assert sorted(tuple(r)[:2] for r in listed.collect()) == [
+        ("ads.example.net", ""), ("bad.example.org", ""), ("fine.example.com", "/spam/")]
+    urls = ["http://m.bad.example.org:81/x", "https://ads.example.net", "http://fine.example.com/", "http://fine.example.com/spam/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [r.verdict for r in url_filter.judge_urls(pages, listed).orderBy("page_id").collect()] == ["block", "block", "allow", "block"]
+    assert url_filter.judge_urls(pages.limit(0), listed).count() == 0

@@ -279,6 +279,25 @@ def test_licences_are_known_in_other_spellings(spark):
     assert [(r.doc_id, r.line) for r in found if r.doc_id > 1] == [(3, 2)]
 
 
+def test_whole_licences_with_any_title_and_copyright_line(spark):
+    mit, long = dict(licenses.KNOWN[:1])["MIT"], dict(licenses.known_texts())["Apache-2.0"]
+    bsd = dict(licenses.KNOWN)["BSD-3-Clause"]
+    rows = {
+        "The MIT License (MIT)\n\nCopyright (c) A. Person\n\n" + mit: "MIT", mit: "MIT",
+        "MIT License\n© A. Person\nAll rights reserved.\n" + mit: "MIT",
+        "Copyright 2021, A. Person. All rights reserved.\n" + bsd.replace("\n1. ", "\n* ").replace("1.", "1"): None,
+        "BSD 3-Clause License\n\n" + bsd: "BSD-3-Clause", " ".join(long.split()): "Apache-2.0", long.upper(): "Apache-2.0",
+        bsd + mit: None,
+    }
+    found = licenses.find_licenses(frame(spark, rows), licenses.known_digests(spark)).where("line = 0").collect()
+    assert {r.doc_id: r.license for r in found} == {i: v for i, v in enumerate(rows.values()) if v}
+
+
+def test_known_licences_stay_apart(spark):
+    known = {r.license for r in licenses.known_digests(spark).collect()}
+    assert known == {name for name, _ in licenses.known_texts()}
+
+
 @pytest.mark.parametrize("run", [
     lambda d: near_duplicates.near_duplicates(d), lambda d: quality.judge(d, d.select("doc_id")),
     lambda d: personal_data.find_personal_data(d, personal_data.train(d)),
