@@ -2,7 +2,7 @@
 
 from actuarium.functions.dates import add_months_clamped, month_index_diff, month_start
 from actuarium.functions.keys import md5_key, surrogate_key
-from actuarium.functions.money import MONEY, money, round_money, sum_money
+from actuarium.functions.money import MONEY, money
 
 __all__ = [
     "MONEY",
@@ -11,7 +11,5 @@ __all__ = [
     "money",
     "month_index_diff",
     "month_start",
-    "round_money",
-    "sum_money",
     "surrogate_key",
 ]

@@ -24,16 +24,6 @@ def money(col: str | Column) -> Column:
     return _c(col).cast(MONEY)
 
 
-def round_money(col: str | Column, scale: int = 2) -> Column:
-    """Round half away from zero to ``scale`` decimals and return a double."""
-    return F.round(_c(col), scale).cast("double")
-
-
-def sum_money(col: str | Column) -> Column:
-    """Exact sum of two-decimal amounts (null when all are null)."""
-    return F.sum(money(col))
-
-
 def inflate(amount: str | Column, factor: str | Column) -> Column:
     """amount x factor on exact decimals, rounded to cents, as a decimal."""
     return F.round(money(amount) * _c(factor).cast(FACTOR), 2).cast(MONEY)

@@ -3,9 +3,10 @@ for triangles.
 
 Raw tables may deliver the same row more than once; every function here counts an
 exact repeat once. The sources promise that rows sharing their natural key are
-exact copies, so de-duplication keeps one row per key. That is a hash aggregate
-with a map-side partial step, and it leaves the result hash-partitioned on the
-key, which the following claim-key joins reuse.
+exact copies. The large tables (payments, the lifecycle log) are grouped by all their
+columns, which Spark does by hashing; keeping the first row per key would sort them,
+since text cannot be updated in place in a hash table. Of the others one row per key is
+kept, so that columns nobody needs are never read.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ POLICY_KEY = ["policy_number"]
 PAYMENT_KEY = ["payment_id"]
 RESERVE_KEY = ["claim_id", "valuation_date"]
 EXPOSURE_KEY = ["policy_number", "date_month"]
-TRANSACTION_KEY = ["transaction_id"]
 ESTIMATE_KEY = ["claim_id", "estimate_date"]
 
 
@@ -35,8 +35,8 @@ def distinct_claims(claims: DataFrame) -> DataFrame:
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """One row per payment id."""
-    return payments.dropDuplicates(PAYMENT_KEY)
+    """Every payment once."""
+    return payments.distinct()
 
 
 def distinct_reserves(reserves: DataFrame) -> DataFrame:

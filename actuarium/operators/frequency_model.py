@@ -3,9 +3,9 @@
 Each policy-month with positive earned exposure is one observation: the number
 of claims with an accident in that month, with log(earned exposure) as offset so
 the model predicts a yearly frequency. Rating factors are the policy region and
-the month's calendar shock flags. Spark ML fits the GLM by iteratively
-reweighted least squares, aggregating over the distributed rows each iteration;
-only the coefficients reach the driver.
+the month's calendar shock flags. Policy-months that agree in them expect the same
+frequency, so their claims and exposure are summed before the fit: the sums have the same
+likelihood, and Spark ML's iterations pass over at most 80 rows instead of the portfolio.
 
 Each policy's model expectation is then credibility-weighted with its own
 experience (Poisson-gamma): factor = (actual + c) / (expected + c), where c is
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from actuarium.functions.dates import month_start
 from actuarium.operators.enrich import distinct_claims, distinct_exposure
 from actuarium.operators.exposure import CALENDAR_FLAGS
+from actuarium.session import materialize
 
 # Regions recognised as rating cells; anything else, null included, rates as OTHER.
 RATED_REGIONS = ("North", "South", "East", "West")
@@ -74,8 +75,16 @@ def frequency_pipeline(reg_param: float = 1e-4, max_iter: int = 25) -> Pipeline:
     ])
 
 
+def rating_cells(rows: DataFrame) -> DataFrame:
+    """Claims and exposure of the policy-months, summed by region and calendar flags."""
+    return (rows.groupBy("rating_region", *CALENDAR_FLAGS)
+            .agg(F.sum("n_claims").alias("n_claims"), F.sum("earned_exposure").alias("earned_exposure"))
+            .withColumn("log_exposure", F.log("earned_exposure")))
+
+
 def fit_frequency_model(rows: DataFrame, reg_param: float = 1e-4) -> PipelineModel:
-    return frequency_pipeline(reg_param).fit(rows)
+    """Fit on policy-months; every iteration reads their stored sums."""
+    return frequency_pipeline(reg_param).fit(materialize(rating_cells(rows)))
 
 
 def score_policies(model: PipelineModel, rows: DataFrame, credibility: float = 2.0) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from actuarium.functions.dates import month_start
 from actuarium.functions.keys import md5_key
-from actuarium.operators.enrich import TRANSACTION_KEY
 
 # Lifecycle event types, in lifecycle order.
 EVENT_TYPES = ("received", "opened", "investigation", "approved", "closed", "reopened")
@@ -23,9 +22,10 @@ def clean_text(col: str | Column) -> Column:
 
 def kept_events(transactions: DataFrame) -> DataFrame:
     """Distinct transactions of a known lifecycle type with a claim, type cleaned."""
-    return (transactions.dropDuplicates(TRANSACTION_KEY)
-            .withColumn("event_type", clean_text("event_type"))
-            .where(F.col("event_type").isin(*EVENT_TYPES) & F.col("claim_id").isNotNull()))
+    return (transactions
+            .select("transaction_id", "claim_id", clean_text("event_type").alias("event_type"), "event_timestamp")
+            .where(F.col("event_type").isin(*EVENT_TYPES) & F.col("claim_id").isNotNull())
+            .distinct())
 
 
 def claim_lifecycle_milestones(transactions: DataFrame) -> DataFrame:
@@ -61,11 +61,13 @@ def handler_monthly_activity(transactions: DataFrame) -> DataFrame:
     all events); the grouped counts are combined map-side before the shuffle.
     """
     auto = F.when(clean_text("auto_or_manual") == AUTO_RULE, 1.0).otherwise(0.0)
-    return (transactions.dropDuplicates(TRANSACTION_KEY)
-            .groupBy("handler_id", month_start("event_timestamp").alias("event_month"))
+    return (transactions
+            .select("transaction_id", "claim_id", "handler_id", month_start("event_timestamp").alias("event_month"),
+                    auto.alias("auto"))
+            .distinct().groupBy("handler_id", "event_month")
             .agg(F.count(F.lit(1)).alias("n_events"),
                  F.countDistinct("claim_id").alias("n_claims"),
-                 F.avg(auto).alias("auto_share")))
+                 F.avg("auto").alias("auto_share")))
 
 
 # Event types after which a claim is open; a closed event closes it, others change nothing.
@@ -86,10 +88,10 @@ def claim_movements(transactions: DataFrame) -> DataFrame:
                       F.when(kind.isin(*OPENING), True).when(kind == "closed", False).alias("opens"))
               .where(F.col("opens").isNotNull()).distinct())
     within = Window.partitionBy("claim_id", "month").orderBy("event_timestamp", "transaction_id")
-    changes = events.withColumn("before", F.lag("opens").over(within))
-    place = F.struct("event_timestamp", "transaction_id")
+    changes = events.withColumn("before", F.lag("opens").over(within)).withColumn("after", F.lead("opens").over(within))
     months = changes.groupBy("claim_id", "month").agg(
-        F.min_by("opens", place).alias("first"), F.max_by("opens", place).alias("last"),
+        F.max(F.when(F.col("before").isNull(), F.col("opens"))).alias("first"),
+        F.max(F.when(F.col("after").isNull(), F.col("opens"))).alias("last"),
         F.count_if(F.col("opens") & ~F.col("before")).alias("n_opened"), F.count_if(~F.col("opens") & F.col("before")).alias("n_closed"))
     entered = F.coalesce(F.lag("last").over(Window.partitionBy("claim_id").orderBy("month")), F.lit(False))
     return (months.withColumn("entered", entered)

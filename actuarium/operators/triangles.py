@@ -34,14 +34,6 @@ def _zero() -> Column:
     return F.lit(0).cast("decimal(28,2)")
 
 
-def _same(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def _join_on(left: DataFrame, right: DataFrame, by: Sequence[str], keys: Sequence[str],
              how: str = "left") -> DataFrame:
     """Join on plain keys plus null-safe segment columns, keeping one copy of each."""
@@ -272,23 +264,8 @@ def paid_triangle_approx(claims: DataFrame, payments: DataFrame, calendar: DataF
                          F.col("n_claims_approx").cast("bigint")))
 
 
-def claim_level_paid_triangle(claims: DataFrame, payments: DataFrame,
-                              calendar: DataFrame) -> DataFrame:
-    """The paid triangle computed directly from the claim x month spine.
-
-    Kept as the plain definition the cohort form is tested against.
-    """
-    from actuarium.operators.enrich import development_age
-
-    return (development_age(claims, payments, calendar)
-            .groupBy("accident_year", F.col("development_month").alias("dev_month"))
-            .agg(F.sum("paid_to_date").alias("paid_to_date"),
-                 F.countDistinct("claim_id").alias("n_claims")))
-
-
 __all__ = [
     "claim_incurred",
-    "claim_level_paid_triangle",
     "claim_month_spine",
     "cohort_development",
     "december_snapshots",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from actuarium.functions.money import money
 from actuarium.functions.months import spread_over_months
-from actuarium.operators.enrich import distinct_payments, monthly_inflated_paid
+from actuarium.operators.enrich import PAYMENT_KEY, monthly_inflated_paid
 from actuarium.operators.triangles import december_snapshots, segmented_claims
 from actuarium.plans import marts
 from actuarium.plans.tables import Tables
@@ -24,8 +24,8 @@ CELL = ["accident_year", "valuation_year"]
 
 def merged_payments(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored payments with those of the batch added, or put in place of the same payment_id."""
-    return (distinct_payments(stored).join(batch.select("payment_id").distinct(), "payment_id", "left_anti")
-            .select(stored.columns).union(distinct_payments(batch).select(stored.columns)))
+    return (stored.dropDuplicates(PAYMENT_KEY).join(batch.select("payment_id").distinct(), "payment_id", "left_anti")
+            .select(stored.columns).union(batch.dropDuplicates(PAYMENT_KEY).select(stored.columns)))
 
 
 def paid_changes(stored: DataFrame, batch: DataFrame, claims: DataFrame, reserves: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def paid_changes(stored: DataFrame, batch: DataFrame, claims: DataFrame, reserve
 
 def store_triangle(t: Tables, root: str) -> None:
     """Start under ``root`` from the payments as delivered and the triangle built from them."""
-    publish_set(t.spark, root, {"payments": write_mart(distinct_payments(t.payments), root, "payments"),
+    publish_set(t.spark, root, {"payments": write_mart(t.payments.dropDuplicates(PAYMENT_KEY), root, "payments"),
                                 "incurred_triangle": write_mart(marts.incurred_triangle(t), root, "incurred_triangle")})
 
 

@@ -10,12 +10,12 @@ from actuarium.sources.raw import read_source
 
 
 class Tables:
-    """Raw tables under ``base_dir``, each read once with its declared schema.
+    """Raw tables under ``base_dir``, each read once and checked against its declared schema.
 
     Attribute names are the stored table names without the ``raw_`` prefix.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, validate: bool = False):
+    def __init__(self, spark: SparkSession, base_dir: str, validate: bool = True):
         self.spark = spark
         self.base_dir = base_dir
         self.validate = validate

@@ -36,8 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
     Taken from ``spark.checkpoint.dir``, or from the checkpoint folder set on the
-    running context; without either, the session's warehouse folder, which is
-    where the cluster keeps its tables.
+    running context. Without either, a session on one machine uses its warehouse
+    folder; on a cluster that may be a folder that only the driver sees, so the job
+    fails there.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -45,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if sc_dir.isDefined():
         return sc_dir.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_actuarium"
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from actuarium.operators.frequency_model import fit_frequency_model, score_policies
+from actuarium.operators.frequency_model import fit_frequency_model, frequency_pipeline, score_policies
 
 FLAGS = ("is_covid_wave", "is_covid_lockdown", "is_weather_event", "travel_boom")
 
@@ -49,3 +49,10 @@ def test_scores_balance_actual_claims(spark):
     tot = scored.agg(F.sum("actual_claims").alias("a"), F.sum("expected_claims").alias("e")).first()
     assert tot.e == pytest.approx(tot.a, rel=1e-3)
     assert scored.where("experience_factor <= 0").count() == 0
+
+
+def test_summed_cells_fit_like_single_rows(spark):
+    rows = simulated_rows(spark, n=8000, seed=5)
+    summed, single = fit_frequency_model(rows).stages[-1], frequency_pipeline().fit(rows).stages[-1]
+    assert summed.coefficients.toArray() == pytest.approx(single.coefficients.toArray(), abs=1e-5)
+    assert summed.intercept == pytest.approx(single.intercept, abs=1e-5)

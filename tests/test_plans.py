@@ -39,3 +39,11 @@ def test_triangle_has_no_claim_level_window(spark, sf0001):
     for line in p.splitlines():
         if "Window [" in line:
             assert "claim_id" not in line.split("Window [", 1)[1].split("]", 1)[0]
+
+
+@pytest.mark.parametrize("name", [
+    "payments_enriched", "paid_triangle", "incurred_triangle", "claim_incurred", "paid_as_of", "learning_curve_reserve",
+    "claim_lifecycle_milestones", "lifecycle_events", "handler_monthly_activity", "open_claim_inventory"])
+def test_payments_and_log_are_grouped_by_hashing(spark, sf0001, name):
+    sorts = [line for line in plan(getattr(jobs, name)(spark, sf0001)).splitlines() if "SortAggregate" in line]
+    assert not [s for s in sorts if "payment_id" in s or "transaction_id" in s or "month" in s]

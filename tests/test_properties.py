@@ -17,10 +17,17 @@ def collect(df):
     return [tuple(r) for r in df.collect()]
 
 
+def claim_level_paid_triangle(claims, payments, calendar):
+    """The paid triangle by its plain definition, from one row per claim and month."""
+    return (enrich.development_age(claims, payments, calendar)
+            .groupBy("accident_year", F.col("development_month").alias("dev_month"))
+            .agg(F.sum("paid_to_date").alias("paid_to_date"), F.countDistinct("claim_id").alias("n_claims")))
+
+
 def test_cohort_triangle_equals_claim_level_triangle(spark, odd):
     t = Tables(spark, odd)
     cohort = triangles.paid_triangle(t.claims, t.payments, t.calendar)
-    claim_level = triangles.claim_level_paid_triangle(t.claims, t.payments, t.calendar)
+    claim_level = claim_level_paid_triangle(t.claims, t.payments, t.calendar)
     cols = ["accident_year", "dev_month", "paid_to_date", "n_claims"]
     assert not diff_rows(collect(cohort.select(cols)), collect(
         claim_level.select(*cols[:2], F.col("paid_to_date").cast("double"), "n_claims")))
