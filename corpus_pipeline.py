@@ -3,6 +3,10 @@
 Toxic and low-quality documents go, one document of each group of near duplicates
 stays, personal data is masked, and what is left is packed into sequences. Every stage
 takes the documents its predecessor kept.
+
+Null and empty texts, and texts of fewer than 50 words, go with the low-quality ones. Of
+repeated rows one stays. Texts of any length are treated whole, extra columns are kept up
+to the last stage, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
