@@ -5,6 +5,9 @@ each component is stored as bitmaps, one per binary digit, with one bit per vect
 query adds the slices that its own digits select, with bitmap arithmetic, and gets the
 scores of the whole block as slices again. The best rows are read off from the highest
 slice down; rows that tie at the boundary are settled by their ids.
+
+The index and the queries are dealt into parts, and a task answers one part of the
+queries from one part of the index. Neither side is broadcast or copied for the other.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 
 from actuarium.session import ensure_checkpoint_dir
 
-BLOCK = 16_384        # vectors in an index block
+BLOCK = 65_536        # vectors in an index block
 QUERIES = 128         # queries answered together
+PARTS = 100           # most parts of the index, and of the queries
+INDEX = "ids binary, low binary, bits binary"
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -37,8 +42,19 @@ def slices(values: np.ndarray) -> np.ndarray:
     digits = max(1, int(values.max(initial=0)).bit_length())
     padded = np.zeros((values.shape[1], -(-len(values) // 64) * 64), np.int64)
     padded[:, :len(values)] = values.T
-    bits = (padded[:, None, :] >> np.arange(digits)[None, :, None] & 1).astype(np.uint8)
-    return np.packbits(bits, axis=2, bitorder="little").view(np.uint64)
+    bitmaps = np.empty((len(padded), digits, padded.shape[1] // 8), np.uint8)
+    for digit in range(digits):
+        bitmaps[:, digit] = np.packbits((padded >> digit & 1).astype(np.uint8), axis=1, bitorder="little")
+    return bitmaps.view(np.uint64)
+
+
+def index_block(rows: pa.Table) -> pa.Table:
+    """The index row of a block: its ids in order, each component's minimum, and the slices above it."""
+    ids = rows["vec_id"].to_numpy()
+    order = np.argsort(ids)
+    vectors = rows["q"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
+    low = vectors.min(0)
+    return pa.table({"ids": [ids[order].tobytes()], "low": [low.tobytes()], "bits": [slices(vectors - low).tobytes()]})
 
 
 def add_slices(terms: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -83,12 +99,17 @@ def best_rows(total: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarra
     return np.flatnonzero(np.unpackbits((sure | open_rows).view(np.uint8), bitorder="little"))
 
 
-def _search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple]:
-    low = vectors.min(0)
-    shifted = vectors - low
-    index = slices(shifted)
+def sums_at(total: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """The sums of the rows at these positions."""
+    found = np.zeros(len(rows), np.int64)
+    for digit, bitmap in enumerate(total):
+        if bitmap is not None:
+            found += (bitmap[rows // 64] >> (rows % 64).astype(np.uint64) & 1).astype(np.int64) << digit
+    return found
+
+
+def _search(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, low: np.ndarray, index: np.ndarray, k: int) -> Iterator[tuple]:
     everyone = slices(np.ones((len(ids), 1), np.int64))[0, 0]
-    order = np.argsort(ids)
     for query, query_id in zip(queries, query_ids, strict=True):
         terms: list[list[np.ndarray]] = [[] for _ in range(index.shape[1] + int(np.abs(query).max(initial=0)).bit_length())]
         for component, weight in enumerate(query.tolist()):
@@ -99,12 +120,13 @@ def _search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
                     for digit, bitmap in enumerate(bitmaps):
                         terms[shift + digit].append(bitmap)
         allowed = everyone.copy()
-        at = np.searchsorted(ids, query_id, sorter=order)
-        if at < len(ids) and ids[order[at]] == query_id:
-            own = int(order[at])
+        own = int(np.searchsorted(ids, query_id))
+        if own < len(ids) and ids[own] == query_id:
             allowed[own // 64] &= ~np.uint64(1 << own % 64)
-        rows = best_rows(add_slices(terms), allowed, k)
-        score = vectors[rows] @ query
+        total = add_slices(terms)
+        rows = best_rows(total, allowed, k)
+        # what the minima add to every sum, less what the complements added
+        score = sums_at(total, rows) + query @ low + np.minimum(query, 0).sum() * ((1 << index.shape[1]) - 1)
         best = np.lexsort((ids[rows], -score))[:k]
         yield from ((int(query_id), int(ids[rows[i]]), int(score[i])) for i in best)
 
@@ -124,25 +146,26 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     rows = quantised(vectors, scale).checkpoint()
     n = rows.count()
     blocks = max(1, -(-n // BLOCK))
-    packed = F.collect_list(F.struct("vec_id", "q")).alias("rows")
-    index = rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(packed)
+    index = (rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+             .applyInArrow(index_block, INDEX).repartition(min(blocks, PARTS)))
     asked = rows.where(is_query)
     groups = max(1, -(-asked.count() // QUERIES))
-    queries = asked.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)).alias("group")).agg(
-        packed.alias("queries"))
-    pairs = (queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-             .join(index, "block").select("queries", "rows"))
+    queries = (asked.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)).alias("group"))
+               .agg(F.collect_list(F.struct("vec_id", "q")).alias("queries"))
+               .select("queries").repartition(min(groups, PARTS)))
+    # without the hint, Spark may send all queries through the driver
+    pairs = index.hint("shuffle_replicate_nl").crossJoin(queries)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def table(column: pa.ListArray, i: int) -> tuple[np.ndarray, np.ndarray]:
-            part = column.slice(i, 1).flatten()
-            ids = part.field("vec_id").to_numpy()
-            return part.field("q").flatten().to_numpy().reshape(len(ids), -1), ids
-
         for batch in batches:
             for i in range(batch.num_rows):
-                (asked_q, asked_ids), (q, ids) = (table(batch[c], i) for c in ("queries", "rows"))
-                found = list(zip(*_search(asked_q, asked_ids, q, ids, k), strict=True)) or [[], [], []]
+                ids, low, bits = (np.frombuffer(batch[c][i].as_buffer(), t)
+                                  for c, t in (("ids", np.int64), ("low", np.int64), ("bits", np.uint64)))
+                asked = batch["queries"].slice(i, 1).flatten()
+                asked_ids = asked.field("vec_id").to_numpy()
+                asked_q = asked.field("q").flatten().to_numpy().reshape(len(asked_ids), -1)
+                slices_of = bits.reshape(len(low), -1, -(-len(ids) // 64))
+                found = list(zip(*_search(asked_q, asked_ids, ids, low, slices_of, k), strict=True)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found],
                                                  names=["query_id", "vec_id", "score"])
 

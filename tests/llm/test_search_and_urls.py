@@ -22,6 +22,23 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_top_k_over_many_blocks_broadcasts_nothing(spark, monkeypatch):
+    for name, size in (("BLOCK", 50), ("QUERIES", 4), ("PARTS", 3)):
+        monkeypatch.setattr(top_k, name, size)
+    rng = np.random.default_rng(2)
+    q = rng.integers(-200, 100, (300, 5))
+    q[100:140] = q[0]  # more equal vectors than are asked for
+    found = top_k.top_k(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q.astype(float))], "vec_id long, embedding array<double>"),
+                        F.col("vec_id") % 5 == 0, k=7, scale=1)
+    want = []
+    for i in range(0, 300, 5):
+        score = q @ q[i]
+        order = [j for j in np.lexsort((np.arange(300), -score)) if j != i][:7]
+        want += [(i, rank, j, score[j]) for rank, j in enumerate(order, 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_longest_entry_decides(spark):
     listed = spark.createDataFrame(
         [("com", "/", "allow", 1, True), ("example.com", "/en/", "block", 1, True), ("www.example.com", "/en/", "allow", 1, True),
